@@ -30,9 +30,13 @@ def trim_spaces(c: Column) -> Column:
     return F.trim(c)
 
 
+# White space as XML and delimited files use it: space, tab, newlines, form feeds.
+WHITESPACE = " \t\n\r\x0b\x0c"
+
+
 def trim_whitespace(c: Column) -> Column:
     """Strip leading and trailing white space of any kind."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITESPACE))
 
 
 def null_if_token(c: Column, tokens=NULL_TOKENS) -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelens.functions.geo import chord_of_km, haversine_km, unit_vector
-from procurelens.operators.sizing import broadcast_if_small
+from procurelens.operators.sizing import DEFAULT_BROADCAST_ROWS
 from procurelens.session import shared_dir
 
 GROWTH = 4.0
@@ -60,14 +60,19 @@ def nearest_k(points: DataFrame, sites: DataFrame, k: int = 1, key: str = "zip",
     counts) and NULL coordinates; ``sites`` holds every candidate site, with
     NULL coordinates where they are unknown.
     """
-    pts = points.select(F.col(key).alias("_key"), F.col(lat).alias("_lat"), F.col(lon).alias("_lon")).distinct()
+    shared_dir(points.sparkSession)
+    # Both inputs are read once and kept in the shared checkpoint folder:
+    # every round below reuses them without recomputing their lineage.
+    pts = points.select(F.col(key).alias("_key"), F.col(lat).alias("_lat"), F.col(lon).alias("_lon")) \
+        .distinct().checkpoint(eager=True)
     all_sites = sites.select(F.col(site_key).alias("_site"), F.col(site_lat).alias("_slat"),
-                             F.col(site_lon).alias("_slon"))
+                             F.col(site_lon).alias("_slon")).checkpoint(eager=True)
     known = all_sites.where(F.col("_slat").isNotNull() & F.col("_slon").isNotNull())
     w = Window.partitionBy("_slat", "_slon").orderBy("_site")
     known = known.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
     sx, sy, sz = unit_vector(F.col("_slat"), F.col("_slon"))
-    known = known.select("_site", "_slat", "_slon", sx.alias("_sx"), sy.alias("_sy"), sz.alias("_sz"))
+    known = known.select("_site", "_slat", "_slon", sx.alias("_sx"), sy.alias("_sy"), sz.alias("_sz")) \
+        .checkpoint(eager=True)
     n_known = known.count()
 
     located = pts.where(F.col("_lat").isNotNull() & F.col("_lon").isNotNull())
@@ -104,8 +109,6 @@ def nearest_k(points: DataFrame, sites: DataFrame, k: int = 1, key: str = "zip",
 
 def _grid_rounds(located: DataFrame, known: DataFrame, k: int, k_eff: int, n_known: int) -> DataFrame:
     """Top-k candidates per located point row, settled round by round."""
-    spark = located.sparkSession
-    shared_dir(spark)
     px, py, pz = unit_vector(F.col("_lat"), F.col("_lon"))
     pending = located.select("_key", "_lat", "_lon", px.alias("_px"), py.alias("_py"), pz.alias("_pz"))
     s = min(2.0, 2.0 * math.sqrt(4.0 * math.pi * k / n_known))
@@ -121,7 +124,8 @@ def _grid_rounds(located: DataFrame, known: DataFrame, k: int, k_eff: int, n_kno
             (_cube(F.col("_pz"), s) + F.col("_o.c")).alias("_cz"))
         site_cells = known.select("_site", "_slat", "_slon", _cube(F.col("_sx"), s).alias("_cx"),
                                   _cube(F.col("_sy"), s).alias("_cy"), _cube(F.col("_sz"), s).alias("_cz"))
-        cand = cells.join(broadcast_if_small(site_cells), ["_cx", "_cy", "_cz"]).select(
+        sides = F.broadcast(site_cells) if n_known <= DEFAULT_BROADCAST_ROWS else site_cells
+        cand = cells.join(sides, ["_cx", "_cy", "_cz"]).select(
             "_key", "_lat", "_lon", "_site",
             haversine_km(F.col("_lat"), F.col("_lon"), F.col("_slat"), F.col("_slon")).alias("dist"))
         top = _top_k(cand, ["_key", "_lat", "_lon"], k)

@@ -16,6 +16,7 @@ from procurelens.functions.geo import coordinate_or_null
 from procurelens.operators.nearest import nearest_k
 from procurelens.operators.reconcile import reconcile
 from procurelens.operators.sizing import broadcast_if_small
+from procurelens.session import shared_dir
 from procurelens.sources import gazetteer as gz
 from procurelens.sources import invoices as inv
 from procurelens.sources import po_csv as po
@@ -46,7 +47,14 @@ def po_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gazetteer(spark: SparkSession, folder: str) -> DataFrame:
-    return gz.load_gazetteer(read_table(spark, folder, ZCTA_LINES))
+    """Typed gazetteer, stored in the shared folder once per call.
+
+    The gazetteer is a fixed reference list (one row per ZIP area), so
+    storing it is cheap; it also runs the full malformed-value check exactly
+    once, instead of letting later filters repeat the parse row by row.
+    """
+    shared_dir(spark)
+    return gz.load_gazetteer(read_table(spark, folder, ZCTA_LINES)).checkpoint(eager=True)
 
 
 def supplier_source(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,8 +99,12 @@ def zip_centroids(gazetteer_rows: DataFrame) -> DataFrame:
                     F.col("centroid_lat").alias("zip_lat"), F.col("centroid_lon").alias("zip_lon"))
 
 
-def geocode(zips: DataFrame, centroids: DataFrame) -> DataFrame:
-    return zips.join(broadcast_if_small(centroids), "zip").select("zip", "zip_lat", "zip_lon")
+def geocode(zips: DataFrame, centroids: DataFrame, centroid_bound: DataFrame | None = None) -> DataFrame:
+    """Distinct supplier ZIPs with their centroid rows (inner join).
+
+    ``centroid_bound`` bounds the centroid count cheaply (the raw gazetteer).
+    """
+    return zips.join(broadcast_if_small(centroids, bound=centroid_bound), "zip").select("zip", "zip_lat", "zip_lon")
 
 
 def stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +116,8 @@ def stations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def supplier_geocode(spark: SparkSession, folder: str) -> DataFrame:
-    return geocode(distinct_zips(suppliers(spark, folder)), zip_centroids(gazetteer(spark, folder)))
+    return geocode(distinct_zips(suppliers(spark, folder)), zip_centroids(gazetteer(spark, folder)),
+                   centroid_bound=read_table(spark, folder, ZCTA_LINES))
 
 
 def zip_station_ranks(spark: SparkSession, folder: str, k: int = 1) -> DataFrame:
@@ -114,7 +127,9 @@ def zip_station_ranks(spark: SparkSession, folder: str, k: int = 1) -> DataFrame
 
 
 def zip_station_nearest(spark: SparkSession, folder: str) -> DataFrame:
-    return zip_station_ranks(spark, folder, 1).select("zip", "station_id", "dist_km")
+    """Nearest station per supplier ZIP, kept in the shared folder: it is small and reused."""
+    shared_dir(spark)
+    return zip_station_ranks(spark, folder, 1).select("zip", "station_id", "dist_km").checkpoint(eager=True)
 
 
 def weather_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +140,7 @@ def weather_series(spark: SparkSession, folder: str) -> DataFrame:
 def zip_weather(nearest: DataFrame, series: DataFrame) -> DataFrame:
     """Daily highs of each ZIP's nearest station; NULL highs dropped, repeats kept."""
     obs = series.where(F.col("high").isNotNull())
-    return obs.join(broadcast_if_small(nearest.select("zip", "station_id")), "station_id").select(
+    return obs.join(broadcast_if_small(nearest.select("zip", "station_id"), bound=nearest), "station_id").select(
         "zip", "wx_date", F.col("high").alias("high_temp"))
 
 
@@ -149,7 +164,7 @@ def final_table(recon: DataFrame, zip5: DataFrame, weather: DataFrame) -> DataFr
 
 def final_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     sup_rows = suppliers(spark, folder)
-    weather = zip_weather(zip_station_nearest(spark, folder), weather_series(spark, folder))
+    weather = zip_weather(zip_station_nearest(spark, folder), weather_series(spark, folder)).checkpoint(eager=True)
     return final_table(reconciliation(spark, folder), supplier_zip5(sup_rows), weather)
 
 

@@ -40,20 +40,30 @@ def _number_or_null(c):
 
 
 def load_gazetteer(lines: DataFrame) -> DataFrame:
-    """Typed gazetteer rows; a malformed area value fails the whole load."""
+    """Typed gazetteer rows; a malformed area value fails the whole load.
+
+    The check is part of the ``zcta5`` and ``geoid`` values, which every use
+    of the table reads, so no query can skip it. Lines are split once into a
+    column per field with ``split_part``, a plain scan that stays cheap wherever
+the optimizer repeats it.
+    """
     pos = header_positions(lines)
     body = lines.where((F.col("line_no") > 1) & (V.trim_whitespace(F.col("line")) != ""))
-    parts = F.split(F.col("line"), "\t", -1)
-    f = {k: V.null_if_token(V.trim_whitespace(F.get(parts, i))) for k, i in pos.items()}
+    tab = F.lit("\t")
+    fields = body.select("line_no", *[
+        V.null_if_token(V.trim_whitespace(F.split_part(F.col("line"), tab, F.lit(i + 1)))).alias(k)
+        for k, i in pos.items()])
+    f = {k: F.col(k) for k in pos}
     valid = (_whole_or_null(f["ALAND"]) & _whole_or_null(f["AWATER"])
              & _number_or_null(f["ALAND_SQMI"]) & _number_or_null(f["AWATER_SQMI"]))
-    checked = body.where(F.when(valid, F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit("malformed gazetteer area value on line "), F.col("line_no").cast("string")))))
+    failure = F.raise_error(F.concat(F.lit("malformed gazetteer area value on line "),
+                                     F.col("line_no").cast("string")))
+    checked = fields.withColumn("_geoid", F.when(valid, f["GEOID"]).otherwise(failure))
     land_sqmi = f["ALAND_SQMI"].try_cast("double")
     water_sqmi = f["AWATER_SQMI"].try_cast("double")
     return checked.select(
-        f["GEOID"].alias("zcta5"),
-        f["GEOID"].alias("geoid"),
+        F.col("_geoid").alias("zcta5"),
+        F.col("_geoid").alias("geoid"),
         f["ALAND"].try_cast("bigint").alias("land_area_m2"),
         f["AWATER"].try_cast("bigint").alias("water_area_m2"),
         land_sqmi.alias("land_area_sqmi"),
