@@ -39,7 +39,13 @@ def po_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed_po(spark: SparkSession, folder: str) -> DataFrame:
-    return po.parse_records(po_records(spark, folder))
+    """Every PO record classified and typed, stored once in the shared folder.
+
+    Later filters on the status then read stored rows instead of repeating
+    the field-by-field parse inside each filter.
+    """
+    shared_dir(spark)
+    return po.parse_records(po_records(spark, folder)).checkpoint(eager=True)
 
 
 def po_lines(spark: SparkSession, folder: str) -> DataFrame:
