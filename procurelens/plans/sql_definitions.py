@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return.
+"""SQL definitions (DuckDB dialect) stating what several queries return.
 
 Each statement reads the raw input tables, registered as views under their
 table names, and is the brute-force definition a query is tested against:

@@ -1,11 +1,11 @@
-"""Queries that SQL can state are compared with their DuckDB reference SQL."""
+"""Queries that SQL can state are compared with their DuckDB SQL definitions."""
 
 from __future__ import annotations
 
 import pytest
 
 from procurelens.plans import geography, loads, weather, analytics
-from procurelens.plans import reference_sql as R
+from procurelens.plans import sql_definitions as R
 
 from helpers import canon
 
@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder_fixture", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, duck, request, folder_fixture, query, sql):
+def test_query_matches_sql_definitions(spark, duck, request, folder_fixture, query, sql):
     folder = request.getfixturevalue(folder_fixture)
     got = query(spark, folder).collect()
     expected = duck(folder).execute(sql).fetchall()
