@@ -16,7 +16,8 @@ from procurelens.functions.geo import coordinate_or_null
 from procurelens.operators.nearest import nearest_k
 from procurelens.operators.reconcile import reconcile
 from procurelens.operators.sizing import broadcast_if_small
-from procurelens.session import shared_dir
+from procurelens.session import run_dir, shared_dir
+from procurelens.sinks.tables import replace_table
 from procurelens.sources import gazetteer as gz
 from procurelens.sources import invoices as inv
 from procurelens.sources import po_csv as po
@@ -39,13 +40,13 @@ def po_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed_po(spark: SparkSession, folder: str) -> DataFrame:
-    """Every PO record classified and typed, stored once in the shared folder.
+    """Every PO record classified and typed, stored once as Parquet in a fresh run folder.
 
-    Later filters on the status then read stored rows instead of repeating
-    the field-by-field parse inside each filter.
+    Later filters on the status then read stored rows, with column pruning
+    and the status filter pushed into the scan, instead of repeating the
+    field-by-field parse inside each filter.
     """
-    shared_dir(spark)
-    return po.parse_records(po_records(spark, folder)).checkpoint(eager=True)
+    return replace_table(po.parse_records(po_records(spark, folder)), f"{run_dir(spark, 'po_parsed')}/parsed")
 
 
 def po_lines(spark: SparkSession, folder: str) -> DataFrame:
