@@ -44,7 +44,8 @@ def phone_key(phone: Column) -> Column:
 
 def host_key(url: Column) -> Column:
     """Lower-cased host of a URL without a leading ``www.``; NULL when empty."""
-    after_scheme = F.when(F.instr(url, "://") > 0, F.substring_index(url, "://", -1)).otherwise(url)
+    at = F.instr(url, "://")
+    after_scheme = F.when(at > 0, F.substring(url, at + 3, F.length(url))).otherwise(url)
     host = F.lower(F.substring_index(after_scheme, "/", 1))
     host = F.regexp_replace(host, r"^www\.", "")
     return F.when(host != "", host)
