@@ -11,15 +11,25 @@ _COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 
 
 def split_csv_record(record: Column) -> Column:
-    """Raw fields of one CSV record, split on commas outside double quotes."""
-    return F.split(record, _COMMA_OUTSIDE_QUOTES, -1)
+    """Raw fields of one CSV record, split on commas outside double quotes.
+
+    Records without any quote take a plain split on commas; only records
+    holding quotes pay for the quote-aware pattern.
+    """
+    return F.when(F.instr(record, '"') == 0, F.split(record, ",", -1)) \
+        .otherwise(F.split(record, _COMMA_OUTSIDE_QUOTES, -1))
 
 
 def unquote_field(field: Column) -> Column:
-    """Trim, strip one pair of enclosing quotes (``""`` inside → ``"``), trim again."""
+    """Trim, strip one pair of enclosing quotes (``""`` inside → ``"``), trim again.
+
+    Plain string functions only: this runs for every field of every record.
+    """
     t = F.trim(field)
-    unquoted = F.regexp_replace(F.regexp_extract(t, r'(?s)^"(.*)"$', 1), '""', '"')
-    return F.trim(F.when(t.rlike(r'(?s)^".*"$'), unquoted).otherwise(t))
+    n = F.length(t)
+    quoted = (n >= 2) & t.startswith('"') & t.endswith('"')
+    body = F.replace(F.substring(t, F.lit(2), n - 2), F.lit('""'), F.lit('"'))
+    return F.trim(F.when(quoted, body).otherwise(t))
 
 
 def csv_fields(record: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.functions import values as V
+from procurelens.sources.tables import spread
 
 # The child elements of a <row>, in document order, with their column names.
 INVOICE_ELEMENTS = [
@@ -73,6 +74,8 @@ def _ends_with_root(doc: Column) -> Column:
 def parse_documents(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     """Add ``_rows`` (array of row structs) and ``well_formed`` to each document row."""
     parsed = F.from_xml(F.col(doc_col), _DOC_SCHEMA, _XML_OPTIONS)
+    if not docs.isStreaming:
+        docs = spread(docs)
     return (docs
             .withColumn("_parsed", parsed)
             .withColumn("well_formed", parsed["_corrupt_record"].isNull() & _ends_with_root(F.col(doc_col)))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from procurelens.functions import text as T
 from procurelens.functions import values as V
 from procurelens.operators.sizing import broadcast_if_small
+from procurelens.sources.tables import spread
 
 # Header names of the PO files in canonical order, with column names and types.
 PO_FIELDS = [
@@ -61,25 +62,22 @@ def file_headers(records: DataFrame) -> DataFrame:
     )
 
 
-def _valid(v: Column, sql_type: str) -> Column:
-    if sql_type in ("bigint", "int"):
-        return V.is_valid_whole(v, sql_type)
-    if sql_type.startswith("decimal"):
-        return V.is_valid_decimal(v, 4)
-    if sql_type == "date":
-        return V.is_valid_iso_date(v)
-    if sql_type == "timestamp_ntz":
-        return V.is_valid_timestamp(v)
-    return F.lit(True)
+_WHOLE = r"^[+-]?[0-9]+$"
+_PRICE = r"^[+-]?([0-9]+(\.[0-9]{0,4})?|\.[0-9]{1,4})$"
 
 
 def _typed(v: Column, sql_type: str) -> Column:
+    """The typed value of cleaned text, NULL when the text is not a valid value.
+
+    Each cast sits behind the exact shape its type allows, so a non-NULL
+    text with a NULL typed value is a bad value.
+    """
     if sql_type in ("bigint", "int"):
-        return v.try_cast(sql_type)
+        return F.when(v.rlike(_WHOLE), v.try_cast(sql_type))
     if sql_type.startswith("decimal"):
-        return v.try_cast(sql_type)
+        return F.when(v.rlike(_PRICE), v.try_cast(sql_type))
     if sql_type == "date":
-        return F.try_to_date(v, "yyyy-MM-dd")
+        return F.when(v.rlike(V.ISO_DATE), v.try_cast("date"))
     if sql_type == "timestamp_ntz":
         return V.timestamp_ntz_or_null(v)
     if sql_type == "boolean":
@@ -87,6 +85,9 @@ def _typed(v: Column, sql_type: str) -> Column:
     return v
 
 
+_CHECKED = ("bigint", "int", "decimal(18,4)", "date", "timestamp_ntz")
+
+
 def line_amount(received: Column, price: Column) -> Column:
     """Received outers × unit price, NULL as 0, rounded half away from zero to cents."""
     zero_q = F.lit(0).cast("int")
@@ -105,7 +106,7 @@ def parse_records(records: DataFrame, max_broadcast_files: int = 2_000_000) -> D
     headers = broadcast_if_small(file_headers(records).drop("names"), max_broadcast_files)
     # Split before the join: filters on the status then stay above the join
     # instead of being pushed down with the split inlined into every field.
-    split = records.withColumn("_fields", T.split_csv_record(F.col("record")))
+    split = spread(records).withColumn("_fields", T.split_csv_record(F.col("record")))
     body = split.join(headers, "file_name", "left")
     raw = {}
     for _, c, _ in PO_FIELDS:
@@ -113,17 +114,20 @@ def parse_records(records: DataFrame, max_broadcast_files: int = 2_000_000) -> D
         raw[c] = F.when(pos > 0, V.null_if_token(T.unquote_field(F.get(F.col("_fields"), pos - 1))))
     body = body.select("file_name", "record_no", "record", "n_header", "_fields",
                        *[raw[c].alias(f"_raw_{c}") for _, c, _ in PO_FIELDS])
+    typed = body.select("file_name", "record_no", "record", "n_header", F.size("_fields").alias("_n"),
+                        *[F.col(f"_raw_{c}") for _, c, t in PO_FIELDS if t in _CHECKED],
+                        *[_typed(F.col(f"_raw_{c}"), t).alias(c) for _, c, t in PO_FIELDS])
     bad = F.lit(False)
     for _, c, t in PO_FIELDS:
-        r = F.col(f"_raw_{c}")
-        bad = bad | (r.isNotNull() & ~_valid(r, t))
+        if t in _CHECKED:
+            bad = bad | (F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull())
     status = (F.when(F.col("record_no") == 1, F.lit(HEADER))
               .when(F.trim(F.col("record")) == "", F.lit(BLANK))
-              .when(F.col("n_header").isNull() | (F.size("_fields") != F.col("n_header")), F.lit(FIELD_COUNT))
+              .when(F.col("n_header").isNull() | (F.col("_n") != F.col("n_header")), F.lit(FIELD_COUNT))
               .when(bad, F.lit(BAD_VALUE))
               .otherwise(F.lit(ACCEPTED)))
-    typed = [_typed(F.col(f"_raw_{c}"), t).alias(c) for _, c, t in PO_FIELDS]
-    out = body.select("file_name", "record_no", "record", status.alias("status"), *typed)
+    out = typed.select("file_name", "record_no", "record", status.alias("status"),
+                       *[c for _, c, _ in PO_FIELDS])
     return out.withColumn("po_amount", line_amount(F.col("received_outers"), F.col("expected_unit_price_per_outer"))) \
               .withColumn("source_file", F.col("file_name"))
 

@@ -26,6 +26,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over the cluster when a scan yields fewer partitions than cores.
+
+    Parsing a document or a CSV record is heavy per row, and a table stored
+    as one large row group scans as one partition. Large inputs scan into
+    far more partitions than cores and are returned unchanged, so no shuffle
+    is added where the data is big.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def select_files(df: DataFrame, column: str = "file_name", regex: str | None = None,
                  glob: str | None = None, path: str | None = None) -> DataFrame:
     """Keep rows whose file name matches a whole-name regex, a glob or an exact path."""
