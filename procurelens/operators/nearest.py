@@ -82,9 +82,12 @@ def nearest_k(points: DataFrame, sites: DataFrame, k: int = 1, key: str = "zip",
 
     # Points short of k sites take NULL-distance sites by id: unknown-coordinate
     # sites for points with a location, any site for points without one.
-    unknown_ids = [r[0] for r in all_sites.where(F.col("_slat").isNull() | F.col("_slon").isNull())
-                   .select("_site").orderBy("_site").limit(k).collect()]
-    any_ids = [r[0] for r in all_sites.select("_site").orderBy("_site").limit(k).collect()]
+    unknown = F.col("_slat").isNull() | F.col("_slon").isNull()
+    firsts = (all_sites.where(unknown).select("_site").orderBy("_site").limit(k).withColumn("_unknown", F.lit(True))
+              .unionByName(all_sites.select("_site").orderBy("_site").limit(k).withColumn("_unknown", F.lit(False)))
+              .collect())
+    unknown_ids = sorted(r["_site"] for r in firsts if r["_unknown"])
+    any_ids = sorted(r["_site"] for r in firsts if not r["_unknown"])
     has_loc = pts.groupBy("_key").agg(F.max(F.col("_lat").isNotNull() & F.col("_lon").isNotNull()).alias("_has_loc"))
     if found is not None:
         best = found.groupBy("_key", "_site").agg(F.min("dist").alias("dist"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.functions import values as V
+from procurelens.sources.tables import spread
 
 # Gazetteer header names, bound by name ignoring case.
 GAZETTEER_FIELDS = ["GEOID", "ALAND", "AWATER", "ALAND_SQMI", "AWATER_SQMI", "INTPTLAT", "INTPTLONG"]
@@ -48,7 +49,7 @@ def load_gazetteer(lines: DataFrame) -> DataFrame:
 the optimizer repeats it.
     """
     pos = header_positions(lines)
-    body = lines.where((F.col("line_no") > 1) & (V.trim_whitespace(F.col("line")) != ""))
+    body = spread(lines.where((F.col("line_no") > 1) & (V.trim_whitespace(F.col("line")) != "")))
     tab = F.lit("\t")
     fields = body.select("line_no", *[
         V.null_if_token(V.trim_whitespace(F.split_part(F.col("line"), tab, F.lit(i + 1)))).alias(k)
