@@ -71,9 +71,23 @@ def _ends_with_root(doc: Column) -> Column:
     return (root != "") & ((closing == root) | self_closed)
 
 
+_KNOWN_NAMES = "|".join(["row"] + [e for e, _ in INVOICE_ELEMENTS])
+
+
+def exact_names_only(doc: Column) -> Column:
+    """Rename every element whose name is not exactly a known name, case included.
+
+    Spark's XML reader matches element names to fields ignoring case; after
+    this rewrite ``<supplierid>`` or ``<ROW>`` no longer match ``SupplierID``
+    or ``row``. Only start and end tags change; declarations, comments and
+    text are untouched, so well-formedness is unaffected.
+    """
+    return F.regexp_replace(doc, rf"<(/?)(?!(?:{_KNOWN_NAMES})[\s/>])([A-Za-z_])", "<$1_x_$2")
+
+
 def parse_documents(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
     """Add ``_rows`` (array of row structs) and ``well_formed`` to each document row."""
-    parsed = F.from_xml(F.col(doc_col), _DOC_SCHEMA, _XML_OPTIONS)
+    parsed = F.from_xml(exact_names_only(F.col(doc_col)), _DOC_SCHEMA, _XML_OPTIONS)
     if not docs.isStreaming:
         docs = spread(docs)
     return (docs

@@ -83,3 +83,13 @@ def test_load_fails_on_malformed_when_asked(spark, small_dir, tmp_path):
     with pytest.raises(loads.MalformedDocuments):
         loads.invoice_xml_load(spark, small_dir, on_error="fail", target=str(tmp_path / "t"))
     assert not (tmp_path / "t" / "supplier_invoice_data").exists()
+
+
+def test_element_names_match_exactly(spark):
+    # Made-up document for the test: recased element names and a repeated element.
+    doc = ("<root><row><SupplierTransactionID>1</SupplierTransactionID><supplierid>5</supplierid>"
+           "<SupplierID>7</SupplierID><SupplierID>8</SupplierID></row>"
+           "<ROW><SupplierTransactionID>2</SupplierTransactionID></ROW></root>")
+    docs = spark.createDataFrame([(1, doc)], "doc_id long, doc string")
+    rows = inv.shred(docs).collect()
+    assert [(r.row_pos, r.supplier_transaction_id, r.supplier_id) for r in rows] == [(1, "1", "7")]
