@@ -142,6 +142,8 @@ def _grid_rounds(located: DataFrame, known: DataFrame, k: int, k_eff: int, n_kno
         done = top.where(F.col("_ok"))
         settled.append(done.select("_key", "_lat", "_lon", "_site", "dist"))
         pending = pending.join(done.select("_key", "_lat", "_lon").distinct(), ["_key", "_lat", "_lon"], "left_anti")
+        if pending.limit(1).count() == 0:
+            break
         s = min(2.0, s * GROWTH)
     out = settled[0]
     for part in settled[1:]:

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a broadcast side may hold; narrow key/value rows only.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Rows a broadcast side may hold: narrow key/value rows, a few tens of MB at most.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,

@@ -96,7 +96,7 @@ def line_amount(received: Column, price: Column) -> Column:
         .cast("decimal(18,2)")
 
 
-def parse_records(records: DataFrame, max_broadcast_files: int = 2_000_000) -> DataFrame:
+def parse_records(records: DataFrame, max_broadcast_files: int = 500_000) -> DataFrame:
     """Classify and type every record.
 
     Output: ``file_name, record_no, record, status`` plus the typed PO line
@@ -181,7 +181,7 @@ _BIGINT_TEXT = r"^-?(0|[1-9][0-9]*)$"
 _DECIMAL_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?$"
 
 
-def infer_schema(records: DataFrame, max_broadcast_files: int = 2_000_000) -> DataFrame:
+def infer_schema(records: DataFrame, max_broadcast_files: int = 500_000) -> DataFrame:
     """One inferred column type per header name across all files.
 
     Values are the cleaned non-NULL fields of records whose field count
