@@ -101,7 +101,8 @@ def parse_records(records: DataFrame, max_broadcast_files: int = 500_000) -> Dat
 
     Output: ``file_name, record_no, record, status`` plus the typed PO line
     columns (NULL unless accepted). ``status`` is header, blank, accepted,
-    field_count or bad_value.
+    field_count or bad_value; ``record`` keeps the text of rejected records
+    only.
     """
     headers = broadcast_if_small(file_headers(records).drop("names"), max_broadcast_files)
     # Split before the join: filters on the status then stay above the join
@@ -126,8 +127,10 @@ def parse_records(records: DataFrame, max_broadcast_files: int = 500_000) -> Dat
               .when(F.col("n_header").isNull() | (F.col("_n") != F.col("n_header")), F.lit(FIELD_COUNT))
               .when(bad, F.lit(BAD_VALUE))
               .otherwise(F.lit(ACCEPTED)))
-    out = typed.select("file_name", "record_no", "record", status.alias("status"),
-                       *[c for _, c, _ in PO_FIELDS])
+    staged = typed.select("file_name", "record_no", "record", status.alias("status"), *[c for _, c, _ in PO_FIELDS])
+    # The record text is kept for rejects only; accepted lines carry typed values.
+    keep_text = F.col("status").isin(FIELD_COUNT, BAD_VALUE)
+    out = staged.withColumn("record", F.when(keep_text, F.col("record")))
     return out.withColumn("po_amount", line_amount(F.col("received_outers"), F.col("expected_unit_price_per_outer"))) \
               .withColumn("source_file", F.col("file_name"))
 
