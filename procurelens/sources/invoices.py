@@ -59,7 +59,10 @@ _XML_OPTIONS = {
     "ignoreNamespace": "false",
 }
 
-_ROOT_NAME = r"^\s*(?:<\?xml[^>]*\?>)?\s*(?:<!--(?:[^-]|-[^-])*-->\s*)*<([A-Za-z_][A-Za-z0-9_.:\-]*)"
+# Prolog before the root element: declaration, processing instructions,
+# comments and a document type declaration, in any order.
+_PROLOG = r"^\s*(?:(?:<\?[^>]*\?>|<!--(?:[^-]|-[^-])*-->|<!DOCTYPE[^>\[]*(?:\[[^\]]*\])?\s*>)\s*)*"
+_ROOT_NAME = _PROLOG + r"<([A-Za-z_][A-Za-z0-9_.:\-]*)"
 
 
 def _ends_with_root(doc: Column) -> Column:
@@ -67,7 +70,7 @@ def _ends_with_root(doc: Column) -> Column:
     root = F.regexp_extract(doc, _ROOT_NAME, 1)
     tail = F.substring(doc, -512, 512)
     closing = F.regexp_extract(tail, r"</([A-Za-z_][A-Za-z0-9_.:\-]*)\s*>\s*$", 1)
-    self_closed = doc.rlike(r"^\s*(?:<\?xml[^>]*\?>)?\s*<[A-Za-z_][^<>]*/>\s*$")
+    self_closed = doc.rlike(_PROLOG + r"<[A-Za-z_][^<>]*/>\s*$")
     return (root != "") & ((closing == root) | self_closed)
 
 
