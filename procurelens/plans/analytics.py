@@ -12,6 +12,7 @@ from procurelens.operators.components import connected_components
 from procurelens.operators.dedup import latest_per_key
 from procurelens.operators.reconcile import reconcile_unique
 from procurelens.operators.sampling import stratified_sample
+from procurelens.operators.sequence import lag_in_order
 from procurelens.plans import stages as S
 from procurelens.sources import invoices as inv
 from procurelens.sources import po_csv as po
@@ -244,17 +245,21 @@ def variance_temperature_correlation(spark: SparkSession, folder: str, min_rows:
 
 
 def stock_item_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of a stock item's unit price from one PO line to the next.
+
+    The previous price comes from ``lag_in_order``, which splits a heavily
+    ordered stock item over many tasks instead of one.
+    """
     d = po_line_dedup(spark, folder).where(F.col("stock_item_id").isNotNull() & F.col("order_date").isNotNull()
                                            & F.col("expected_unit_price_per_outer").isNotNull())
-    w = Window.partitionBy("stock_item_id").orderBy("order_date", "purchase_order_line_id")
     p = F.col("expected_unit_price_per_outer")
-    prev = F.lag(p).over(w)
-    c = d.select("stock_item_id", "purchase_order_line_id", "order_date", prev.alias("previous_price"),
-                 p.alias("price"))
+    c = lag_in_order(d.select("stock_item_id", "purchase_order_line_id", "order_date", p.alias("price")),
+                     "stock_item_id", ["order_date", "purchase_order_line_id"], "price", "previous_price")
     c = c.where(F.col("previous_price").isNotNull() & (F.col("price") != F.col("previous_price")))
     ratio = F.when(F.col("previous_price") != 0,
                    (F.col("price") - F.col("previous_price")).cast("double") / F.col("previous_price").cast("double"))
-    return c.withColumn("change_ratio", ratio)
+    return c.select("stock_item_id", "purchase_order_line_id", "order_date", "previous_price", "price",
+                    ratio.alias("change_ratio"))
 
 
 # ---------------------------------------------------------------- approximate aggregates
