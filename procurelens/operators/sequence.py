@@ -30,8 +30,33 @@ def lag_in_order(df: DataFrame, key: str, order: list[str], value: str, out: str
     edges = lagged.groupBy("_slice", key).agg(
         F.max(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))).alias("_last"))
     before = Window.partitionBy(key).orderBy("_slice")
-    carry = edges.select("_slice", key, F.lag(F.col("_last._v")).over(before).alias("_carry"),
+    carry = edges.select(F.col("_slice").alias("_c_slice"), F.col(key).alias("_c_key"),
+                         F.lag(F.col("_last._v")).over(before).alias("_carry"),
                          F.lag(F.col("_slice")).over(before).alias("_prev_slice"))
-    joined = lagged.join(carry, ["_slice", key], "left")
+    cond = (lagged["_slice"] == carry["_c_slice"]) & lagged[key].eqNullSafe(carry["_c_key"])
+    joined = lagged.join(carry, cond, "left")
     patched = F.when((F.col("_pos") == 1) & F.col("_prev_slice").isNotNull(), F.col("_carry")).otherwise(F.col(out))
-    return joined.withColumn(out, patched).drop("_slice", "_pos", "_carry", "_prev_slice")
+    return joined.withColumn(out, patched).drop("_slice", "_pos", "_carry", "_prev_slice", "_c_slice", "_c_key")
+
+
+def rank_descending(df: DataFrame, key: str, value: str, out: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: 1 plus the number of rows of the same ``key`` with a strictly larger ``value``.
+
+    Rows are range-partitioned on (key, value descending), so a large key is
+    split into slices; equal values always share a slice. A row's rank is its
+    rank inside the slice plus the number of rows of its key in earlier
+    slices. NULL keys form one group; NULL values rank last.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism * 2
+    order = F.col(value).desc_nulls_last()
+    sliced = df.repartitionByRange(n, F.col(key), order).withColumn("_slice", F.spark_partition_id())
+    within = Window.partitionBy("_slice", key).orderBy(order)
+    ranked = sliced.withColumn("_r", F.rank().over(within))
+    sizes = sliced.groupBy("_slice", key).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(F.col("_slice").alias("_o_slice"), F.col(key).alias("_o_key"),
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    cond = (ranked["_slice"] == offsets["_o_slice"]) & ranked[key].eqNullSafe(offsets["_o_key"])
+    joined = ranked.join(offsets, cond)
+    return joined.withColumn(out, (F.col("_r") + F.col("_off")).cast("int")) \
+                 .drop("_slice", "_r", "_o_slice", "_o_key", "_off")

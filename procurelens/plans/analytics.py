@@ -12,7 +12,7 @@ from procurelens.operators.components import connected_components
 from procurelens.operators.dedup import latest_per_key
 from procurelens.operators.reconcile import reconcile_unique
 from procurelens.operators.sampling import stratified_sample
-from procurelens.operators.sequence import lag_in_order
+from procurelens.operators.sequence import lag_in_order, rank_descending
 from procurelens.plans import stages as S
 from procurelens.sources import invoices as inv
 from procurelens.sources import po_csv as po
@@ -161,8 +161,7 @@ def supplier_variance_rank(spark: SparkSession, folder: str) -> DataFrame:
         F.col("supplierid").alias("supplier_id"), F.col("suppliercategoryid").alias("category_id"))
     j = summ.join(latest, "supplier_id").select("supplier_id", "category_id",
                                                 F.abs("variance").cast("decimal(28,2)").alias("abs_variance"))
-    w = Window.partitionBy("category_id").orderBy(F.col("abs_variance").desc_nulls_last())
-    return j.withColumn("variance_rank", F.rank().over(w).cast("int"))
+    return rank_descending(j, "category_id", "abs_variance", "variance_rank")
 
 
 def weather_variance_by_temp_band(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,3 +39,16 @@ def test_price_changes_match_window_version(spark, small_dir):
                                              & (F.col("price") != F.col("previous_price")))
     got = analytics.stock_item_price_changes(spark, small_dir).drop("change_ratio")
     assert canon(got.collect()) == canon(brute.collect())
+
+
+def test_rank_matches_window_rank_with_hot_and_null_keys(spark):
+    from procurelens.operators.sequence import rank_descending
+    rng = random.Random(9)
+    # Made-up rows for the test: one key with most rows, a NULL key, tied values.
+    rows = [(1, float(rng.randint(0, 200))) for _ in range(2500)]
+    rows += [(None, float(rng.randint(0, 5))) for _ in range(40)] + [(k, float(k % 3)) for k in range(2, 60)]
+    df = spark.createDataFrame(rows, "k long, v double").withColumn("id", F.monotonically_increasing_id())
+    df = df.checkpoint(eager=True)
+    expected = df.withColumn("r", F.rank().over(Window.partitionBy("k").orderBy(F.col("v").desc())).cast("int"))
+    got = rank_descending(df, "k", "v", "r", partitions=11)
+    assert canon(got.select("k", "v", "id", "r").collect()) == canon(expected.select("k", "v", "id", "r").collect())
