@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from procurelens.plans import stages as S
 from procurelens.session import run_dir
-from procurelens.sinks.tables import (LOAD_HISTORY_SCHEMA, append_table, load_summary, read_or_empty,
-                                      replace_table)
+from procurelens.sinks.tables import (LOAD_HISTORY_SCHEMA, add_column, append_table, load_summary, read_or_empty,
+                                      replace_table, update_column)
 from procurelens.sources import invoices as inv
 from procurelens.sources import po_csv as po
 from procurelens.sources import suppliers as sup
@@ -139,11 +139,9 @@ def po_amount_backfill(spark: SparkSession, folder: str, target: str | None = No
     target = target or run_dir(spark, "po_amount_backfill")
     lines = S.po_lines(spark, folder).drop("po_amount")
     stored = replace_table(lines, f"{target}/v1")
-    added = stored.withColumn("po_amount", F.lit(None).cast("decimal(18,2)"))
-    added = replace_table(added, f"{target}/v2")
-    filled = added.withColumn("po_amount", po.line_amount(F.col("received_outers"),
-                                                          F.col("expected_unit_price_per_outer")))
-    return replace_table(filled.select(*po.PO_LINE_COLUMNS), f"{target}/v3")
+    added = replace_table(add_column(stored, "po_amount", "decimal(18,2)"), f"{target}/v2")
+    amount = po.line_amount(F.col("received_outers"), F.col("expected_unit_price_per_outer"))
+    return update_column(added, "po_amount", amount, f"{target}/v3").select(*po.PO_LINE_COLUMNS)
 
 
 def gazetteer_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -49,3 +49,18 @@ def load_summary(history: DataFrame, table_name: str, since) -> DataFrame:
     h = history.where((F.col("table_name") == table_name) & (F.col("loaded_at") >= since))
     return h.agg(F.count_distinct("file_name").alias("files_loaded"),
                  F.sum("row_count").cast("bigint").alias("total_row_count"))
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Make ``df`` queryable from SQL under ``name``, replacing an earlier view of that name."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
+def update_column(stored: DataFrame, name: str, value, new_path: str) -> DataFrame:
+    """Recompute ``name`` in every row of a stored table and store the result at ``new_path``.
+
+    Parquet files are never rewritten in place: the new version goes to a
+    new folder, since a table cannot be overwritten while it is being read.
+    """
+    return replace_table(stored.withColumn(name, value), new_path)

@@ -83,3 +83,32 @@ def test_refresh_rerun_leaves_tables_unchanged(spark, data_root, tmp_path):
     second = {k: canon(v.collect()) for k, v in run_refresh(spark, folder, target).items()}
     assert first == second
     assert len(first["final"]) == len(canon(S.final_from_folder(spark, folder).collect()))
+
+
+def _invoice_doc(rows):
+    # Made-up invoice document for the test.
+    parts = []
+    for tid, sid, po, d, amount in rows:
+        amt = "" if amount is None else f"<AmountExcludingTax>{amount}</AmountExcludingTax>"
+        po_el = "" if po is None else f"<PurchaseOrderID>{po}</PurchaseOrderID>"
+        parts.append(f"<row><SupplierTransactionID>{tid}</SupplierTransactionID><SupplierID>{sid}</SupplierID>"
+                     f"{po_el}<TransactionDate>{d}</TransactionDate>{amt}</row>")
+    return "<SupplierTransactions>" + "".join(parts) + "</SupplierTransactions>"
+
+
+def test_golden_reconciliation_at_both_money_scales(spark):
+    from procurelens.sources import invoices as inv_src
+    _, po = _frames(spark)
+    docs = spark.createDataFrame([(1, _invoice_doc(INVOICES))], "doc_id long, doc string")
+    expected = {
+        4: {100: ("3.36", "3.40", "-0.04"), 101: ("360.50", "360.50", "0.00"), 102: ("360.50", None, "360.50"),
+            103: ("7.00", "7.00", "0.00"), 105: ("10.00", "5.00", "5.00")},
+        0: {100: ("3.36", "3.00", "0.36"), 101: ("360.50", "361.00", "-0.50"), 102: ("360.50", None, "360.50"),
+            103: ("7.00", "7.00", "0.00"), 105: ("10.00", "5.00", "5.00")},
+    }
+    for scale, want in expected.items():
+        typed = inv_src.load_invoices(docs, money_scale=scale)
+        got = {r.supplier_transaction_id: (str(r.po_total_amount), None if r.amount_excluding_tax is None
+                                           else str(r.amount_excluding_tax), str(r.invoiced_vs_quoted))
+               for r in reconcile(typed, po).collect()}
+        assert got == want, scale
