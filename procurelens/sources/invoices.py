@@ -82,10 +82,12 @@ def exact_names_only(doc: Column) -> Column:
 
     Spark's XML reader matches element names to fields ignoring case; after
     this rewrite ``<supplierid>`` or ``<ROW>`` no longer match ``SupplierID``
-    or ``row``. Only start and end tags change; declarations, comments and
-    text are untouched, so well-formedness is unaffected.
+    or ``row``. Only tags whose name equals a known name in another case are
+    renamed, start and end tags alike, so well-formedness is unaffected and a
+    document without such tags is returned as it is.
     """
-    return F.regexp_replace(doc, rf"<(/?)(?!(?:{_KNOWN_NAMES})[\s/>])([A-Za-z_])", "<$1_x_$2")
+    variant = rf"<(/?)(?!(?:{_KNOWN_NAMES})[\s/>])((?i:{_KNOWN_NAMES})[\s/>])"
+    return F.regexp_replace(doc, variant, "<$1_x_$2")
 
 
 def parse_documents(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
