@@ -71,8 +71,8 @@ def nearest_k(points: DataFrame, sites: DataFrame, k: int = 1, key: str = "zip",
     w = Window.partitionBy("_slat", "_slon").orderBy("_site")
     known = known.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
     sx, sy, sz = unit_vector(F.col("_slat"), F.col("_slon"))
-    known = known.select("_site", "_slat", "_slon", sx.alias("_sx"), sy.alias("_sy"), sz.alias("_sz")) \
-        .checkpoint(eager=True)
+    # Derived from the stored sites; cheap to recompute in each round.
+    known = known.select("_site", "_slat", "_slon", sx.alias("_sx"), sy.alias("_sy"), sz.alias("_sz"))
     n_known = known.count()
 
     located = pts.where(F.col("_lat").isNotNull() & F.col("_lon").isNotNull())
