@@ -40,7 +40,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; a private one for local sessions only."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if path:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(path)
