@@ -20,9 +20,9 @@ from procurelens.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    s = build_session("local[*]", shuffle_partitions=8,
-                      extra={"spark.checkpoint.dir": f"{scratch}/checkpoints",
-                             "spark.sql.warehouse.dir": f"{scratch}/warehouse"})
+    s = build_session("local[*]", shuffle_partitions=8, extra={"spark.sql.warehouse.dir": f"{scratch}/warehouse"})
+    if not s.conf.get("spark.checkpoint.dir", None):
+        s.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     yield s
     s.stop()
 
