@@ -18,6 +18,7 @@ from procurelens.sources import invoices as inv
 from procurelens.sources import po_csv as po
 from procurelens.sources import suppliers as sup
 
+
 def _zero2():
     return F.lit(0).cast("decimal(18,2)")
 
