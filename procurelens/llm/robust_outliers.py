@@ -35,13 +35,17 @@ from procurelens.operators.sizing import broadcast_if_small
 from procurelens.sources.tables import read_table
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
+def _ratio(part: str, whole: str) -> F.Column:
+    return F.col(part) / F.greatest(F.col(whole), F.lit(1))
+
+
 # Statistic, and the least standard deviation it is given: smaller differences never make an outlier.
 STATISTICS = {
-    "word_length": (lambda: F.log(F.col("word_chars") / F.col("n_words")), 0.1),
-    "symbols": (lambda: F.sqrt(F.col("n_symbols") / F.col("word_chars")), 0.05),
-    "dup_lines": (lambda: F.sqrt(F.col("n_dup_lines") / F.col("n_words")), 0.05),
-    "repeat_words": (lambda: F.sqrt(F.col("n_repeat_words") / F.col("n_words")), 0.1),
-    "capitals": (lambda: F.sqrt(F.col("n_capitals") / F.col("word_chars")), 0.1),
+    "word_length": (lambda: F.log1p(_ratio("word_chars", "n_words")), 0.1),
+    "symbols": (lambda: F.sqrt(_ratio("n_symbols", "word_chars")), 0.05),
+    "dup_lines": (lambda: F.sqrt(_ratio("n_dup_lines", "n_words")), 0.05),
+    "repeat_words": (lambda: F.sqrt(_ratio("n_repeat_words", "n_words")), 0.1),
+    "capitals": (lambda: F.sqrt(_ratio("n_capitals", "word_chars")), 0.1),
 }
 # Median of the chi-squared distribution with as many degrees of freedom as statistics.
 _MEDIAN_DISTANCE = 4.351

@@ -52,7 +52,7 @@ def assign(sizes: dict[int, int], shards: int, current: dict[int, int] | None =
     for slot, shard in placed.items():
         load[shard] += sizes.get(slot, 0)
     most = (1 + tolerance) * sum(sizes.values()) / shards
-    for slot in sorted(placed, key=lambda s: (sizes.get(s, 0), s)):
+    for slot in sorted(placed, key=lambda s: (-sizes.get(s, 0), s)):
         shard = placed[slot]
         if load[shard] > most and load[shard] - sizes.get(slot, 0) > min(load):
             load[shard] -= sizes.get(slot, 0)
