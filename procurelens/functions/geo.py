@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
-MAX_DISTANCE_KM = math.pi * EARTH_RADIUS_KM
 
 
 def coordinate_or_null(text: Column) -> Column:

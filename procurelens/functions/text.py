@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of quotes up to the end of the record
-# lies outside any quoted field.
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# A code point that Unicode keeps out of texts.
+_FIELD_END = "\uffff"
 
 
 def split_csv_record(record: Column) -> Column:
     """Raw fields of one CSV record, split on commas outside double quotes.
 
-    Records without any quote take a plain split on commas; only records
-    holding quotes pay for the quote-aware pattern.
+    Records without a quote take a plain split. In others every second part
+    between quotes lies outside of quoted fields; only there commas become
+    field ends. A record whose quotes don't pair up stays one field.
     """
-    return F.when(F.instr(record, '"') == 0, F.split(record, ",", -1)) \
-        .otherwise(F.split(record, _COMMA_OUTSIDE_QUOTES, -1))
+    parts = F.split(record, '"', -1)
+    marked = F.transform(parts, lambda part, i: F.when(i % 2 == 0, F.replace(part, F.lit(","), F.lit(_FIELD_END))).otherwise(part))
+    quoted = F.when(F.size(parts) % 2 == 0, F.array(record)).otherwise(F.split(F.array_join(marked, '"'), _FIELD_END, -1))
+    return F.when(F.instr(record, '"') == 0, F.split(record, ",", -1)).otherwise(quoted)
 
 
 def unquote_field(field: Column) -> Column:
@@ -32,11 +34,6 @@ def unquote_field(field: Column) -> Column:
     return F.trim(F.when(quoted, body).otherwise(t))
 
 
-def csv_fields(record: Column) -> Column:
-    """Cleaned fields of one CSV record: split, trimmed and unquoted."""
-    return F.transform(split_csv_record(record), unquote_field)
-
-
 def ascii_digits(c: Column) -> Column:
     return F.regexp_replace(c, "[^0-9]", "")
 

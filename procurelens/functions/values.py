@@ -88,11 +88,6 @@ def is_valid_whole(c: Column, sql_type: str = "bigint") -> Column:
     return c.rlike(WHOLE_NUMBER) & c.try_cast(sql_type).isNotNull()
 
 
-def is_valid_decimal(c: Column, max_scale: int, precision: int = 18) -> Column:
-    shape = rf"^[+-]?([0-9]+(\.[0-9]{{0,{max_scale}}})?|\.[0-9]{{1,{max_scale}}})$"
-    return c.rlike(shape) & c.try_cast(f"decimal({precision},{max_scale})").isNotNull()
-
-
 def is_valid_iso_date(c: Column) -> Column:
     return c.rlike(ISO_DATE) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
 
@@ -103,8 +98,3 @@ def is_valid_timestamp(c: Column) -> Column:
 
 def is_number(c: Column) -> Column:
     return c.rlike(SCIENTIFIC_NUMBER) & c.try_cast("double").isNotNull()
-
-
-def round_half_away(c: Column, scale: int) -> Column:
-    """Decimal rounding half away from zero (Spark's HALF_UP on decimals)."""
-    return F.round(c, scale)

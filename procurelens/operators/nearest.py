@@ -110,10 +110,34 @@ def nearest_k(points: DataFrame, sites: DataFrame, k: int = 1, key: str = "zip",
                       F.col("dist").alias("dist_km"))
 
 
-def _grid_rounds(located: DataFrame, known: DataFrame, k: int, k_eff: int, n_known: int) -> DataFrame:
-    """Top-k candidates per located point row, settled round by round."""
+def nearest_on_day(points: DataFrame, sites: DataFrame, n_places: int) -> DataFrame:
+    """The nearest site of every point among those present on the point's day: ``_key, _day, _site, dist``.
+
+    ``points`` has ``_key, _day, _lat, _lon`` and only days on which some site
+    is present; ``sites`` has ``_site, _day, _slat, _slon``, all located.
+    ``n_places``, the number of sites on all days, sets the first cube size.
+    The day is part of the join key, so a point meets only sites around it
+    that are present, and each round takes only points not yet settled.
+    """
+    sx, sy, sz = unit_vector(F.col("_slat"), F.col("_slon"))
+    known = sites.groupBy("_day", "_slat", "_slon").agg(F.min("_site").alias("_site")) \
+        .select("_day", "_site", "_slat", "_slon", sx.alias("_sx"), sy.alias("_sy"), sz.alias("_sz")).checkpoint(eager=True)
+    keyed = points.select(F.struct("_key", "_day").alias("_key"), "_day", "_lat", "_lon").distinct()
+    found = _grid_rounds(keyed, known, 1, 1, n_places, ["_day"], known.count())
+    best = found.groupBy("_key").agg(F.min(F.struct("dist", "_site")).alias("best"))
+    return best.select("_key._key", "_key._day", "best._site", "best.dist")
+
+
+def _grid_rounds(located: DataFrame, known: DataFrame, k: int, k_eff: int, n_known: int, within: list[str] | None = None,
+                 n_rows: int | None = None) -> DataFrame:
+    """Top-k candidates per located point row, settled round by round.
+
+    Points meet only sites that agree in the columns ``within``; ``n_rows`` is
+    the number of rows of ``known`` where it differs from the number of sites.
+    """
+    within = within or []
     px, py, pz = unit_vector(F.col("_lat"), F.col("_lon"))
-    pending = located.select("_key", "_lat", "_lon", px.alias("_px"), py.alias("_py"), pz.alias("_pz"))
+    pending = located.select("_key", *within, "_lat", "_lon", px.alias("_px"), py.alias("_py"), pz.alias("_pz"))
     s = min(2.0, 2.0 * math.sqrt(4.0 * math.pi * k / n_known))
     offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
                         for a, b, c in _OFFSETS])
@@ -121,14 +145,14 @@ def _grid_rounds(located: DataFrame, known: DataFrame, k: int, k_eff: int, n_kno
     while True:
         last = s >= 2.0
         cells = pending.select("*", F.explode(offsets).alias("_o")).select(
-            "_key", "_lat", "_lon",
+            "_key", *within, "_lat", "_lon",
             (_cube(F.col("_px"), s) + F.col("_o.a")).alias("_cx"),
             (_cube(F.col("_py"), s) + F.col("_o.b")).alias("_cy"),
             (_cube(F.col("_pz"), s) + F.col("_o.c")).alias("_cz"))
-        site_cells = known.select("_site", "_slat", "_slon", _cube(F.col("_sx"), s).alias("_cx"),
+        site_cells = known.select("_site", *within, "_slat", "_slon", _cube(F.col("_sx"), s).alias("_cx"),
                                   _cube(F.col("_sy"), s).alias("_cy"), _cube(F.col("_sz"), s).alias("_cz"))
-        sides = F.broadcast(site_cells) if n_known <= DEFAULT_BROADCAST_ROWS else site_cells
-        cand = cells.join(sides, ["_cx", "_cy", "_cz"]).select(
+        sides = F.broadcast(site_cells) if (n_rows or n_known) <= DEFAULT_BROADCAST_ROWS else site_cells
+        cand = cells.join(sides, [*within, "_cx", "_cy", "_cz"]).select(
             "_key", "_lat", "_lon", "_site",
             haversine_km(F.col("_lat"), F.col("_lon"), F.col("_slat"), F.col("_slon")).alias("dist"))
         top = _top_k(cand, ["_key", "_lat", "_lon"], k)

@@ -23,10 +23,6 @@ GROUP_KEYS = ["supplier_transaction_id", "supplier_id", "purchase_order_id", "tr
               "amount_excluding_tax"]
 RECONCILIATION_COLUMNS = ["supplier_transaction_id", "supplier_id", "purchase_order_id", "transaction_date",
                           "po_total_amount", "amount_excluding_tax", "invoiced_vs_quoted"]
-RECONCILIATION_SCHEMA = (
-    "supplier_transaction_id bigint, supplier_id bigint, purchase_order_id bigint, transaction_date date, "
-    "po_total_amount decimal(18,2), amount_excluding_tax decimal(18,2), invoiced_vs_quoted decimal(18,2)"
-)
 
 
 def po_totals(po_lines: DataFrame) -> DataFrame:
@@ -35,11 +31,10 @@ def po_totals(po_lines: DataFrame) -> DataFrame:
             .groupBy(*JOIN_KEYS).agg(F.sum("po_amount").alias("_po_sum")))
 
 
-def invoice_groups(invoices: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Row count per invoice group, hash-partitioned on the PO join key."""
-    keyed = invoices.where(F.col("purchase_order_id").isNotNull() & F.col("supplier_id").isNotNull())
-    keyed = keyed.repartition(partitions, *JOIN_KEYS) if partitions else keyed.repartition(*JOIN_KEYS)
-    return keyed.groupBy(*GROUP_KEYS).agg(F.count(F.lit(1)).alias("_n"))
+def invoice_groups(invoices: DataFrame) -> DataFrame:
+    """Row count per invoice group; groups are counted where they are read before any shuffle."""
+    return invoices.where(F.col("purchase_order_id").isNotNull() & F.col("supplier_id").isNotNull()) \
+        .groupBy(*GROUP_KEYS).agg(F.count(F.lit(1)).alias("_n"))
 
 
 def settle(groups: DataFrame, totals: DataFrame, sum_col: str = "_po_sum", n_col: str = "_n") -> DataFrame:
@@ -56,9 +51,9 @@ def settle(groups: DataFrame, totals: DataFrame, sum_col: str = "_po_sum", n_col
     )
 
 
-def reconcile(invoices: DataFrame, po_lines: DataFrame, partitions: int | None = None) -> DataFrame:
+def reconcile(invoices: DataFrame, po_lines: DataFrame) -> DataFrame:
     """Per invoice group: PO total, invoice amount in cents and PO total minus invoice."""
-    return settle(invoice_groups(invoices, partitions), po_totals(po_lines))
+    return settle(invoice_groups(invoices), po_totals(po_lines))
 
 
 def reconcile_unique(invoices: DataFrame, po_lines: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.functions import text as T
-from procurelens.operators.nearest import nearest_k
+from procurelens.operators.nearest import nearest_on_day
 from procurelens.operators.sizing import broadcast_if_small
 from procurelens.plans import stages as S
+from procurelens.session import shared_dir
 from procurelens.sources.tables import WEATHER_DAILY, read_table
 
 
@@ -92,41 +93,26 @@ def supplier_geocode_failures(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.col("reason").isNotNull())
 
 
-def nearest_station_with_data(spark: SparkSession, folder: str, first_k: int = 8, growth: int = 8) -> DataFrame:
+def nearest_station_with_data(spark: SparkSession, folder: str) -> DataFrame:
     """Per supplier ZIP and invoice day, the nearest station that reported a high that day.
 
-    Each (ZIP, day) pair is tried against its ``first_k`` nearest located
-    stations; pairs none of which reported are retried against a larger
-    ring, until a ring holds every located station. Distances come from the
-    same exact k-nearest join as the nearest-station table.
+    ZIPs meet only stations that reported on the same day, in growing
+    neighbourhoods; days without any report are left out first.
     """
+    shared_dir(spark)
     recon = S.reconciliation(spark, folder).select("supplier_id", "transaction_date").distinct()
     zips = S.supplier_zip5(S.suppliers(spark, folder))
-    geo = S.supplier_geocode(spark, folder)
-    pairs = (recon.join(zips, "supplier_id").select(F.col("zip5").alias("zip"), F.col("transaction_date")
-                                                     .alias("wx_date"))
-             .join(broadcast_if_small(geo.select("zip").distinct()), "zip").distinct())
+    geo = S.supplier_geocode(spark, folder).where(F.col("zip_lat").isNotNull() & F.col("zip_lon").isNotNull())
     stations = S.stations(spark, folder).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    n_stations = stations.count()
     weather = read_table(spark, folder, WEATHER_DAILY)
     highs = (weather.where(F.col("tmax").isNotNull() & F.col("observation_date").isNotNull())
              .groupBy("station_id", F.col("observation_date").alias("wx_date")).agg(F.max("tmax").alias("high_temp")))
-    found = []
-    pending = pairs
-    k = first_k
-    while True:
-        ring = nearest_k(geo, stations, k=k, key="zip", site_key="station_id", lat="zip_lat", lon="zip_lon") \
-            .where(F.col("dist_km").isNotNull())
-        cand = pending.join(ring, "zip").join(highs, ["station_id", "wx_date"])
-        best = S.first_by_distance(cand, ["zip", "wx_date"])
-        if k >= n_stations:
-            found.append(best)
-            break
-        best = best.checkpoint(eager=True)
-        found.append(best)
-        pending = pending.join(best.select("zip", "wx_date"), ["zip", "wx_date"], "left_anti")
-        k = min(n_stations, k * growth)
-    out = found[0]
-    for part in found[1:]:
-        out = out.unionByName(part)
-    return out.select("zip", "wx_date", "station_id", "dist_km", "high_temp")
+    reports = highs.join(broadcast_if_small(stations), "station_id").select(
+        F.col("station_id").alias("_site"), F.col("wx_date").alias("_day"), F.col("lat").alias("_slat"),
+        F.col("lon").alias("_slon")).checkpoint(eager=True)
+    points = recon.join(zips, "supplier_id").join(broadcast_if_small(geo), F.col("zip5") == F.col("zip")).select(
+        F.col("zip").alias("_key"), F.col("transaction_date").alias("_day"), F.col("zip_lat").alias("_lat"),
+        F.col("zip_lon").alias("_lon")).join(reports.select("_day").distinct(), "_day", "left_semi")
+    best = nearest_on_day(points, reports, max(stations.count(), 1)).select(
+        F.col("_key").alias("zip"), F.col("_day").alias("wx_date"), F.col("_site").alias("station_id"), F.col("dist").alias("dist_km"))
+    return best.join(highs, ["station_id", "wx_date"]).select("zip", "wx_date", "station_id", "dist_km", "high_temp")

@@ -37,7 +37,7 @@ def invoices_from_staged(staged: DataFrame, money_scale: int = 4, keep=()) -> Da
     rows = staged.where(F.col("well_formed")).select(
         "doc_id", *[k for k in keep if k != "doc_id"], F.posexplode("_rows").alias("_pos", "_r"))
     raw = rows.select(*dict.fromkeys(("doc_id", *keep)),
-                      *[F.get(F.col("_r")[e], 0).alias(c) for e, c in inv.INVOICE_ELEMENTS])
+                      *[F.col("_r")[e].alias(c) for e, c in inv.INVOICE_ELEMENTS])
     return inv.type_invoices(raw, money_scale, keep=tuple(keep))
 
 
@@ -46,17 +46,17 @@ def invoice_xml_load(spark: SparkSession, folder: str, money_scale: int = 4, on_
     """Typed invoice table from the uploaded XML files; malformed files set aside.
 
     With ``on_error='fail'`` any malformed document aborts the load before
-    the invoice table is written.
+    anything is written.
     """
     target = target or run_dir(spark, "invoice_xml_load")
-    staged = stage_documents(S.invoice_documents(spark, folder), f"{target}/_parsed")
-    bad = staged.where(~F.col("well_formed")).select("doc_id", "file_name", "received_at")
+    docs = S.invoice_documents(spark, folder)
     if on_error == "fail":
-        if bad.limit(1).count() > 0:
-            raise MalformedDocuments("malformed invoice documents: "
-                                     + ", ".join(str(r.doc_id) for r in bad.limit(20).collect()))
-    else:
-        replace_table(bad, f"{target}/quarantine")
+        n, first = inv.quarantine(docs).agg(F.count(F.lit(1)), F.min("doc_id")).first()
+        if n:
+            raise MalformedDocuments(f"{n} malformed invoice documents, the first is {first}; invoice_xml_quarantine lists them")
+    staged = stage_documents(docs, f"{target}/_parsed")
+    if on_error != "fail":
+        replace_table(staged.where(~F.col("well_formed")).select("doc_id", "file_name", "received_at"), f"{target}/quarantine")
     return replace_table(invoices_from_staged(staged, money_scale), f"{target}/supplier_invoice_data")
 
 

@@ -158,13 +158,12 @@ def reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def final_table(recon: DataFrame, zip5: DataFrame, weather: DataFrame) -> DataFrame:
     """Reconciled invoices with the supplier's ZIP and that day's high; all joins inner.
 
-    Supplier ZIPs meet the ZIP weather first (both dimension-sized), giving
-    highs per (supplier, day); the reconciliation then joins on that key.
+    The reconciliation takes its suppliers' ZIPs first and then meets the
+    weather on (ZIP, day), so no table of suppliers by days is ever built.
     """
-    zips = zip5.select("supplier_id", F.col("zip5").alias("zip"))
-    by_supplier = zips.join(broadcast_if_small(weather), "zip").select(
-        "supplier_id", F.col("wx_date").alias("transaction_date"), F.col("zip").alias("zip_code"), "high_temp")
-    j = recon.join(by_supplier, ["supplier_id", "transaction_date"])
+    zips = zip5.select("supplier_id", F.col("zip5").alias("zip_code"))
+    highs = weather.select(F.col("zip").alias("zip_code"), F.col("wx_date").alias("transaction_date"), "high_temp")
+    j = recon.join(broadcast_if_small(zips), "supplier_id").join(highs, ["zip_code", "transaction_date"])
     return j.select("purchase_order_id", "supplier_id", "zip_code", F.col("transaction_date").alias("wx_date"),
                     "po_total_amount", "amount_excluding_tax", "invoiced_vs_quoted", "high_temp")
 

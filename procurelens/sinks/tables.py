@@ -36,11 +36,6 @@ def add_column(df: DataFrame, name: str, sql_type: str) -> DataFrame:
     return df.withColumn(name, F.lit(None).cast(sql_type))
 
 
-def materialize(build, path: str) -> DataFrame:
-    """Rebuild a derived table from its definition and store it."""
-    return replace_table(build(), path)
-
-
 LOAD_HISTORY_SCHEMA = "table_name string, file_name string, row_count bigint, rejected_count bigint, loaded_at timestamp"
 
 

@@ -1,15 +1,17 @@
 """Supplier transaction XML documents: shredding, quarantine and typing.
 
-Each input row carries one whole XML document. Spark's XML parser
-(``from_xml``) reads the ``<row>`` children of the root on the executors;
-no document passes through Python. Malformed documents are detected by the
-parser's corrupt-record column plus a check that nothing but white space
-follows the root element, and are set aside instead of loaded.
+Each input row carries one whole XML document. An XML parser reads it once, on
+the executors, in Arrow batches: it finds the ``<row>`` children of the root and
+decides whether the document is well-formed. Documents that are not are set
+aside instead of loaded. Element names match exactly, case included.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from xml.etree import ElementTree
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procurelens.functions import values as V
@@ -48,58 +50,47 @@ TYPED_INVOICE_SCHEMA = (
     "is_finalized boolean, last_edited_by bigint, last_edited_when timestamp_ntz"
 )
 
-# Every element is read as an array so that a repeated element keeps its
-# first occurrence; empty elements read as '' and missing ones as NULL.
-_ROW_STRUCT = ", ".join(f"{e}: array<string>" for e, _ in INVOICE_ELEMENTS)
-_DOC_SCHEMA = f"row array<struct<{_ROW_STRUCT}>>, _corrupt_record string"
-_XML_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "ignoreSurroundingSpaces": "false",
-    "ignoreNamespace": "false",
-}
-
-# Prolog before the root element: declaration, processing instructions,
-# comments and a document type declaration, in any order.
-_PROLOG = r"^\s*(?:(?:<\?[^>]*\?>|<!--(?:[^-]|-[^-])*-->|<!DOCTYPE[^>\[]*(?:\[[^\]]*\])?\s*>)\s*)*"
-_ROOT_NAME = _PROLOG + r"<([A-Za-z_][A-Za-z0-9_.:\-]*)"
-
+_ROW_TYPE = pa.struct([(e, pa.string()) for e, _ in INVOICE_ELEMENTS])
 
-def _ends_with_root(doc: Column) -> Column:
-    """Nothing but white space follows the root element's end."""
-    root = F.regexp_extract(doc, _ROOT_NAME, 1)
-    tail = F.substring(doc, -512, 512)
-    closing = F.regexp_extract(tail, r"</([A-Za-z_][A-Za-z0-9_.:\-]*)\s*>\s*$", 1)
-    self_closed = doc.rlike(_PROLOG + r"<[A-Za-z_][^<>]*/>\s*$")
-    return (root != "") & ((closing == root) | self_closed)
 
+def _rows_of(doc: str | None) -> list[dict] | None:
+    """Element texts of the root's direct ``<row>`` children; None if the document is not well-formed."""
+    if doc is None:
+        return None
+    try:
+        root = ElementTree.fromstring(doc.removeprefix("\ufeff"))
+    except (ElementTree.ParseError, ValueError):
+        return None
+    rows = []
+    for row in root.iterfind("row"):
+        texts = {}
+        for child in row:
+            # Of a repeated element the first one counts.
+            if child.tag in _KNOWN and child.tag not in texts:
+                texts[child.tag] = "".join(child.itertext())
+        rows.append(texts)
+    return rows
 
-_KNOWN_NAMES = "|".join(["row"] + [e for e, _ in INVOICE_ELEMENTS])
 
+_KNOWN = frozenset(e for e, _ in INVOICE_ELEMENTS)
 
-def exact_names_only(doc: Column) -> Column:
-    """Rename every element whose name is not exactly a known name, case included.
 
-    Spark's XML reader matches element names to fields ignoring case; after
-    this rewrite ``<supplierid>`` or ``<ROW>`` no longer match ``SupplierID``
-    or ``row``. Only tags whose name equals a known name in another case are
-    renamed, start and end tags alike, so well-formedness is unaffected and a
-    document without such tags is returned as it is.
-    """
-    variant = rf"<(/?)(?!(?:{_KNOWN_NAMES})[\s/>])((?i:{_KNOWN_NAMES})[\s/>])"
-    return F.regexp_replace(doc, variant, "<$1_x_$2")
+def parse_xml_documents(docs: pa.Array) -> pa.Array:
+    return pa.array([_rows_of(d.as_py()) for d in docs], pa.list_(_ROW_TYPE))
 
 
 def parse_documents(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
-    """Add ``_rows`` (array of row structs) and ``well_formed`` to each document row."""
-    parsed = F.from_xml(exact_names_only(F.col(doc_col)), _DOC_SCHEMA, _XML_OPTIONS)
+    """Add ``_rows`` (array of row structs) and ``well_formed`` to each document row.
+
+    An XML parser on the executors decides whether a document is well-formed
+    and reads its rows in the same pass.
+    """
+    schema = "array<struct<" + ", ".join(f"{e}: string" for e, _ in INVOICE_ELEMENTS) + ">>"
+    # Non-deterministic by name only: else a filter on the outcome would parse every document twice.
+    parse = F.arrow_udf(parse_xml_documents, schema).asNondeterministic()
     if not docs.isStreaming:
         docs = spread(docs)
-    return (docs
-            .withColumn("_parsed", parsed)
-            .withColumn("well_formed", parsed["_corrupt_record"].isNull() & _ends_with_root(F.col(doc_col)))
-            .withColumn("_rows", parsed["row"])
-            .drop("_parsed"))
+    return docs.withColumn("_rows", parse(F.col(doc_col))).withColumn("well_formed", F.col("_rows").isNotNull())
 
 
 def quarantine(docs: DataFrame, keep=("doc_id", "file_name", "received_at"), doc_col: str = "doc") -> DataFrame:
@@ -117,7 +108,7 @@ def shred(docs: DataFrame, keep=("doc_id",), doc_col: str = "doc") -> DataFrame:
     return exploded.select(
         *keep,
         (F.col("_pos") + 1).cast("int").alias("row_pos"),
-        *[F.get(F.col("_r")[e], 0).alias(c) for e, c in INVOICE_ELEMENTS],
+        *[F.col("_r")[e].alias(c) for e, c in INVOICE_ELEMENTS],
     )
 
 

@@ -93,3 +93,32 @@ def test_element_names_match_exactly(spark):
     docs = spark.createDataFrame([(1, doc)], "doc_id long, doc string")
     rows = inv.shred(docs).collect()
     assert [(r.row_pos, r.supplier_transaction_id, r.supplier_id) for r in rows] == [(1, "1", "7")]
+
+
+# Made-up documents for the test: odd but well-formed, and broken ones that look well-formed.
+ROW = "<row><SupplierTransactionID>1</SupplierTransactionID></row>"
+WELL_FORMED = [
+    f"<root>{ROW}</root><!-- end --><?done now?>", f"<root>{ROW}</root>" + "\n" * 600, f"<données>{ROW}</données>",
+    f"﻿<?xml version='1.0'?><root>{ROW}</root>", f"<!--{'-x' * 100_000}--><root>{ROW}</root>",
+    f"<?note a > b?><root>{ROW}</root>", f"<!DOCTYPE root [<!ELEMENT root ANY>]><root>{ROW}</root>",
+]
+BROKEN = [f"<root>{ROW}</root><root/>", f"<root>{ROW}</root> x", f"<root>{ROW}", "", " ", None, "<root>&nothing;</root>"]
+
+
+def test_the_parser_decides_what_is_well_formed(spark):
+    docs = spark.createDataFrame(list(enumerate(WELL_FORMED + BROKEN)), "doc_id long, doc string")
+    assert sorted(r.doc_id for r in inv.shred(docs).collect()) == list(range(len(WELL_FORMED)))
+    bad = inv.quarantine(docs, keep=("doc_id",)).collect()
+    assert sorted(r.doc_id for r in bad) == list(range(len(WELL_FORMED), len(WELL_FORMED + BROKEN)))
+
+
+def test_text_in_cdata_stays_as_it_is(spark):
+    doc = "<root><row><SupplierInvoiceNumber><![CDATA[<supplierid>5</supplierid>]]></SupplierInvoiceNumber></row></root>"
+    row = inv.shred(spark.createDataFrame([(1, doc)], "doc_id long, doc string")).first()
+    assert row.supplier_invoice_number == "<supplierid>5</supplierid>"
+
+
+def test_a_failed_load_writes_nothing(spark, small_dir, tmp_path):
+    with pytest.raises(loads.MalformedDocuments):
+        loads.invoice_xml_load(spark, small_dir, on_error="fail", target=str(tmp_path / "t"))
+    assert not (tmp_path / "t").exists()

@@ -62,3 +62,23 @@ def test_dense_cluster_of_identical_sites(spark):
     sites = [(f"H{i:05d}", 40.0, -75.0) for i in range(2000)] + [("Z9", 41.0, -75.0)]
     points = [("near", 40.1, -75.0), ("far", -33.0, 151.0)]
     _same(_grid(spark, points, sites, 3), _brute(spark, points, sites, 3))
+
+
+def test_nearest_on_day_equals_all_pairs(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from procurelens.functions.geo import haversine_km
+    from procurelens.operators.nearest import nearest_on_day
+    draw = random.Random(8)
+    place = lambda: (round(draw.uniform(-90, 90), 3), round(draw.uniform(-180, 180), 3))
+    stations = {f"s{i}": place() for i in range(60)} | {"t1": (10.0, 10.0), "t2": (10.0, 10.0)}
+    # On day 5 a single station reports, on day 6 none.
+    sites = [(s, d, *at) for s, at in stations.items() for d in range(5) if draw.random() < 0.3] + [("s7", 5, *stations["s7"])]
+    points = [(f"z{i % 25}", d, *place()) for i in range(30) for d in range(6)]
+    p = spark.createDataFrame(points, "_key string, _day int, _lat double, _lon double")
+    s = spark.createDataFrame(sites, "_site string, _day int, _slat double, _slon double")
+    pairs = p.join(s, "_day").withColumn("dist", haversine_km(F.col("_lat"), F.col("_lon"), F.col("_slat"), F.col("_slon")))
+    expected = pairs.groupBy("_key", "_day").agg(F.min(F.struct("dist", "_site")).alias("b")).select("_key", "_day", "b._site", "b.dist")
+    assert sorted(map(tuple, nearest_on_day(p, s, len(stations)).collect())) == sorted(map(tuple, expected.collect()))

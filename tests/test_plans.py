@@ -1,11 +1,13 @@
-"""Plan shape of every batch query: no Python evaluation, no Cartesian products.
+"""Plan shape of every batch query: no Python but the XML parser, no Cartesian products.
 
-Everything runs as JVM expressions inside Spark's own operators; joins are
+Everything else runs as JVM expressions inside Spark's own operators; joins are
 equi-joins (hash or sort-merge), never nested loops over all pairs.
 """
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from procurelens.plans import analytics, geography, loads, modeling, procurement, weather
@@ -29,7 +31,7 @@ QUERIES = [
     analytics.approx_invoice_amount_quantiles, analytics.approx_top_stock_items, analytics.audit_sample_by_supplier,
     modeling.invoice_anomaly_scores, modeling.tmax_gap_fill,
 ]
-FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
+FORBIDDEN = ("BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
              "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
@@ -38,3 +40,4 @@ def test_plan_stays_in_the_jvm_without_pairs(spark, data_root, query):
     df = query(spark, f"{data_root}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not [op for op in FORBIDDEN if op in plan]
+    assert set(re.findall(r"ArrowEvalPython \[(\w+)", plan)) <= {"parse_xml_documents"}

@@ -52,3 +52,19 @@ def test_rank_matches_window_rank_with_hot_and_null_keys(spark):
     expected = df.withColumn("r", F.rank().over(Window.partitionBy("k").orderBy(F.col("v").desc())).cast("int"))
     got = rank_descending(df, "k", "v", "r", partitions=11)
     assert canon(got.select("k", "v", "id", "r").collect()) == canon(expected.select("k", "v", "id", "r").collect())
+
+
+def test_many_rows_over_several_partitions(spark):
+    """Enough rows for the range limits to come from a sample of them."""
+    from procurelens.operators.sequence import latest_in_order, rank_descending
+    rows = spark.range(0, 400_000, 1, 8).select(
+        F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 50).alias("k"), (F.xxhash64("id") % 1000).cast("int").alias("d"),
+        F.col("id").alias("i"), (F.xxhash64("id", F.lit(1)) % 100_000).cast("double").alias("v")).withColumn(
+        "some", F.when(F.col("v") % 7 == 0, F.col("v")))
+    order = Window.partitionBy("k").orderBy("d", "i")
+    plain = rows.withColumn("prev", F.lag("v").over(order)).withColumn("r", F.rank().over(Window.partitionBy("k").orderBy(F.col("v").desc()))) \
+        .withColumn("latest", F.last("some", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    sums = lambda df, c: df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("i", F.col(c).cast("double")))).first()
+    assert sums(lag_in_order(rows, "k", ["d", "i"], "v", "prev"), "prev") == sums(plain, "prev")
+    assert sums(rank_descending(rows, "k", "v", "r"), "r") == sums(plain, "r")
+    assert sums(latest_in_order(rows, "k", ["d", "i"], "some", "latest"), "latest") == sums(plain, "latest")
