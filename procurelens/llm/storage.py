@@ -7,8 +7,18 @@ from pyspark.sql import DataFrame
 from procurelens.session import run_dir
 
 
+# Texts are long: 1,000 rows already make Arrow batches of several megabytes, held by the JVM and Python at once.
+MOST_ROWS_PER_BATCH = 1000
+_ROWS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet into a fresh shared folder and read back, so later steps don't recompute it."""
-    path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, run_dir(df.sparkSession, job)
+    before = spark.conf.get(_ROWS_PER_BATCH)
+    spark.conf.set(_ROWS_PER_BATCH, MOST_ROWS_PER_BATCH)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_ROWS_PER_BATCH, before)
+    return spark.read.schema(df.schema).parquet(path)

@@ -37,10 +37,12 @@ def encoder(path: str) -> "WordCachingEncoder":
 class WordCachingEncoder:
     """Text to token ids; control-token names inside a text count as ordinary text.
 
-    ``max_words`` bounds the cache (about 200 bytes a word); a full cache starts anew.
+    ``max_words`` bounds the cache (about 200 bytes a word). The first words to
+    fill it are the frequent ones, so a full cache stays as it is, until many
+    unknown words show that the texts have changed.
     """
 
-    def __init__(self, path: str, max_words: int = 500_000):
+    def __init__(self, path: str, max_words: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -49,6 +51,7 @@ class WordCachingEncoder:
         self.dtype = np.dtype("<u2") if self.tokenizer.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
         self.max_words = max_words
         self.known: dict[str, bytes] = {}
+        self.missed = 0
         newline = self._whole("\n")
         self.newline = newline[0] if len(newline) == 1 else None
         self.by_word = self.newline is not None and np.array_equal(self._by_word(_PROBE), self._whole(_PROBE))
@@ -63,7 +66,7 @@ class WordCachingEncoder:
         return self._by_word(text)
 
     def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
 
     def _by_word(self, text: str) -> np.ndarray:
         # The line end put before the text stands for its missing blank; its own id is cut off again.
@@ -86,7 +89,10 @@ class WordCachingEncoder:
             piece = raw[start * size:end * size]
             learned[word] = newline + piece if word[0] == "\n" else piece
             start = end + 1
-        if len(self.known) + len(learned) > self.max_words:
-            self.known.clear()
-        self.known.update(learned)
+        if len(self.known) < self.max_words:
+            self.known.update(learned)
+        elif (missed := self.missed + len(learned)) < 10 * self.max_words:
+            self.missed = missed
+        else:
+            self.known, self.missed = learned.copy(), 0
         return learned

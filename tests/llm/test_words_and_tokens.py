@@ -36,10 +36,10 @@ def test_cached_ids_equal_the_tokenizers_own():
         assert encode.ids(text).tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
-def test_a_full_cache_starts_anew(make_words):
+def test_a_full_cache_is_bounded(make_words):
     from procurelens.llm.tokens import WordCachingEncoder
 
     small, whole = WordCachingEncoder(default_tokenizer(), max_words=20), encoder(default_tokenizer())
-    for seed in range(5):
+    for seed in range(12):
         assert small.ids(make_words(seed, 50)).tolist() == whole.ids(make_words(seed, 50)).tolist()
-    assert len(small.known) <= 60
+    assert 0 < len(small.known) < 20 + 50
