@@ -32,6 +32,7 @@ def test_cached_ids_equal_the_tokenizers_own():
     encode, draw = encoder(default_tokenizer()), random.Random(2)
     texts = ["", "a", " a", "a\n", "can't we'll\n's", "<|endoftext|> x", "ça  va\r\nbien", "1\x85 2"]
     texts += ["".join(draw.choice(" \n\tab'sé1.!　\x1c😀") for _ in range(draw.randint(0, 12))) for _ in range(2000)]
+    texts += [" ".join("".join(draw.choice("abÉß.,!#'-_`~{1") for _ in range(draw.randint(1, 6))) for _ in range(6)) for _ in range(2000)]
     for text in texts:
         assert encode.ids(text).tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
@@ -42,4 +43,4 @@ def test_a_full_cache_is_bounded(make_words):
     small, whole = WordCachingEncoder(default_tokenizer(), max_words=20), encoder(default_tokenizer())
     for seed in range(12):
         assert small.ids(make_words(seed, 50)).tolist() == whole.ids(make_words(seed, 50)).tolist()
-    assert 0 < len(small.known) < 20 + 50
+    assert 0 < len(small.known) < 20 + 100
