@@ -99,7 +99,8 @@ class WordCachingEncoder:
     def _learn(self, words: list[str]) -> dict[str, bytes]:
         """Encode new words. Letters and the punctuation after them are separate parts, so known ones are joined."""
         parts = {w: found.groups() for w in words if (found := _PLAIN.fullmatch(w))}
-        learned = self._cut(list({letters for letters, _ in parts.values()} - self.known.keys()), self.merges, self.spelling)
+        new = {letters for letters, _ in parts.values() if letters not in self.known}
+        learned = self._cut(list(new), self.merges, self.spelling)
         for word, (letters, ending) in parts.items():
             if ending:
                 if ending not in self.endings:
