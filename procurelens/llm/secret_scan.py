@@ -56,9 +56,11 @@ def candidates(texts: DataFrame, id_col: str, text_col: str = "text", path_col:
         F.col(id_col).alias("id"), (F.col(path_col) if path_col else F.lit("")).alias("path"), F.split(text_col, r"\s+").alias("words"))
     near = lambda i: F.coalesce(F.get("words", i), F.lit(""))
     found = F.filter(F.transform("words", lambda word, i: F.struct(
-        i.alias("position"), F.regexp_extract(word, CANDIDATE, 0).alias("value"), word.alias("word"),
-        F.concat_ws(" ", near(i - 2), near(i - 1)).alias("before"))), lambda x: x["value"] != "")
-    rows = chosen.select("id", "path", F.explode(found).alias("found")).select("id", "path", "found.*")
+        i.alias("position"), word.alias("word"), F.concat_ws(" ", near(i - 2), near(i - 1)).alias("before"))),
+        lambda x: x["word"].rlike(CANDIDATE))
+    # A word may hold several: compact JSON has no blanks between its fields.
+    rows = chosen.select("id", "path", F.explode(found).alias("found")).select("id", "path", "found.*") \
+        .withColumn("value", F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))))
     value, size = F.col("value"), F.length("value")
     context = F.lower(F.concat_ws(" ", "before", F.split_part("word", value, F.lit(1))))
     named = lambda names: context.rlike(rf"(^|[^a-z])([a-z0-9]+[_-])*({names})[^a-z]*$").cast("double")

@@ -12,12 +12,14 @@ def made_up(i):
 def test_secrets_are_replaced_and_harmless_strings_stay(spark, make_words):
     secret = [(i, f'{make_words(i, 20)} token = "{made_up(i)}" {make_words(i + 1, 9)}', None) for i in range(40)]
     harmless = [(100 + i, f"see commit {made_up(i)} or mail someone.{i}.longname@mail.example.com {'longword' * 4}", "tests/a") for i in range(40)]
-    docs = spark.createDataFrame([*secret, *harmless, (200, f'password: "{made_up(7)}x" and api_key={made_up(8)}', "b")],
+    docs = spark.createDataFrame([*secret, *harmless, (200, f'password: "{made_up(7)}x" and api_key={made_up(8)}', "b"),
+                                  (201, f'{{"token":"{made_up(9)}","api_key":"{made_up(10)}","n":1}}', "b")],
                                  "doc_id long, text string, source string")
     texts = {r.doc_id: r.text for r in S.redacted(docs, path_col="source").collect()}
     assert all(made_up(i) not in texts[i] and S.REPLACEMENT in texts[i] for i in range(40))
     assert all(texts[i] == t for i, t, _ in harmless)
     assert texts[200].count(S.REPLACEMENT) == 2
+    assert texts[201] == f'{{"token":"{S.REPLACEMENT}","api_key":"{S.REPLACEMENT}","n":1}}'
 
 
 def test_reviewed_findings_decide(spark):
