@@ -15,6 +15,8 @@ the join share that one exchange.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,14 +39,15 @@ def invoice_groups(invoices: DataFrame) -> DataFrame:
         .groupBy(*GROUP_KEYS).agg(F.count(F.lit(1)).alias("_n"))
 
 
-def settle(groups: DataFrame, totals: DataFrame, sum_col: str = "_po_sum", n_col: str = "_n") -> DataFrame:
-    """Reconciliation columns from joined invoice groups and PO totals."""
+def settle(groups: DataFrame, totals: DataFrame, sum_col: str = "_po_sum", n_col: str = "_n",
+           keep: Sequence[str] = ()) -> DataFrame:
+    """Reconciliation columns from invoice groups joined to PO totals; ``keep`` names further columns of the groups."""
     n = F.col(n_col).cast("decimal(20,0)")
     total = (F.col(sum_col) * n).cast("decimal(38,2)")
     amount = F.col("amount_excluding_tax")
     zero = F.lit(0).cast("decimal(18,4)")
     return groups.join(totals, JOIN_KEYS).select(
-        "supplier_transaction_id", "supplier_id", "purchase_order_id", "transaction_date",
+        *keep, "supplier_transaction_id", "supplier_id", "purchase_order_id", "transaction_date",
         total.cast("decimal(18,2)").alias("po_total_amount"),
         F.round(amount, 2).cast("decimal(18,2)").alias("amount_excluding_tax"),
         F.round(total - F.coalesce(amount, zero), 2).cast("decimal(18,2)").alias("invoiced_vs_quoted"),
