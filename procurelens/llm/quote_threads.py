@@ -86,13 +86,18 @@ def _parsed(messages: DataFrame) -> DataFrame:
 
 
 def _placed(links: DataFrame) -> DataFrame:
-    """``id, parent, first, turn`` per reply: each round doubles how far up every reply sees."""
-    seen = links.select("id", "parent", F.col("parent").alias("first"), F.lit(1).alias("turn"))
+    """``id, parent, first, turn`` per reply.
+
+    Each round doubles how far up a reply sees. Replies that see the beginning
+    of their conversation leave the rounds, so only long conversations go on.
+    """
+    waiting = links.select("id", "parent", F.col("parent").alias("first"), F.lit(1).alias("turn"), F.lit(False).alias("done"))
+    placed = waiting.where("done")
     while True:
-        above = seen.select(F.col("id").alias("_id"), F.col("first").alias("_first"), F.col("turn").alias("_turn"))
-        further = stored(seen.join(above, F.col("first") == F.col("_id"), "left").select(
+        above = waiting.unionByName(placed).select(*[F.col(c).alias(f"_{c}") for c in ("id", "first", "turn", "done")])
+        seen = stored(waiting.join(above, F.col("first") == F.col("_id"), "left").select(
             "id", "parent", F.coalesce("_first", "first").alias("first"), (F.col("turn") + F.coalesce("_turn", F.lit(0))).alias("turn"),
-            F.col("_first").isNotNull().alias("moved")), "reply-chains")
-        seen = further.drop("moved")
-        if further.where("moved").isEmpty():
-            return seen
+            F.coalesce("_done", F.lit(True)).alias("done")), "reply-chains")
+        placed, waiting = placed.unionByName(seen.where("done")), seen.where("not done")
+        if waiting.isEmpty():
+            return placed.drop("done")
