@@ -16,6 +16,7 @@ from procurelens.plans import stages as S
 from procurelens.session import run_dir
 from procurelens.sinks.tables import (LOAD_HISTORY_SCHEMA, add_column, append_table, load_summary, read_or_empty,
                                       replace_table, update_column)
+from procurelens.sources import files
 from procurelens.sources import invoices as inv
 from procurelens.sources import po_csv as po
 from procurelens.sources import suppliers as sup
@@ -84,6 +85,13 @@ def po_csv_load(spark: SparkSession, folder: str, target: str | None = None) ->
     return _po_load(spark, S.po_records(spark, folder), target)
 
 
+def po_folder_load(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Typed PO line table from a folder of CSV files of any size; ``source_file`` is the file's name without its folder."""
+    records = files.read_csv_records(spark, path, glob="*.csv")
+    return _po_load(spark, records.withColumn("file_name", F.regexp_extract("file_name", r"([^/]+)$", 1)),
+                    target or run_dir(spark, "po_folder_load"))
+
+
 def po_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Records the PO load rejects, with the reason."""
     return po.rejected_records(S.parsed_po(spark, folder))

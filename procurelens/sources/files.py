@@ -1,9 +1,8 @@
 """Uploaded files on disk, read into the row shapes the loaders take.
 
-Each file is read whole by one task (``wholetext``), so parallelism comes
-from the number of files, as with monthly CSV files and daily XML uploads.
-Lines and records are then cut out on the executors; no file passes through
-the driver.
+XML documents and the gazetteer are read whole, a file per row. CSV files may
+be of any size: many tasks read one file, and records that cross from one block
+to the next are put together again. No file passes through the driver.
 """
 
 from __future__ import annotations
@@ -11,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from procurelens.operators.sizing import broadcast_if_small
+from procurelens.session import run_dir
+from procurelens.sinks.tables import replace_table
+
 
 def _whole_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     reader = spark.read
@@ -45,15 +48,39 @@ def read_csv_records(spark: SparkSession, path: str, glob: str | None = None) ->
     """One row per CSV record of every file: ``file_name, record_no, record``.
 
     A record continues onto the next line while it holds an odd number of
-    double quotes, so quoted fields may contain line ends.
+    double quotes, so quoted fields may contain line ends. Large files are read
+    in blocks by many tasks. Whether a block begins inside a quoted field
+    follows from the quotes of the blocks before it, so every block counts its
+    records for both cases and a row per block settles which one holds.
+    A field whose quote is never closed reaches to the end of its file.
     """
-    lines = _numbered_lines(_whole_files(spark, path, glob))
-    quotes = F.length(F.col("line")) - F.length(F.regexp_replace(F.col("line"), '"', ""))
-    in_file = Window.partitionBy("file_name").orderBy("line_no")
-    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    marked = lines.withColumn("_open", F.coalesce(F.sum(quotes % 2).over(before), F.lit(0)) % 2 == 1)
-    marked = marked.withColumn("record_no", F.sum(F.when(~F.col("_open"), 1).otherwise(0)).over(in_file))
-    records = marked.groupBy("file_name", "record_no").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
-    return records.select("file_name", F.col("record_no").cast("bigint"),
-                          F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("record"))
+    reader = spark.read.option("lineSep", "\n")
+    if glob is not None:
+        reader = reader.option("pathGlobFilter", glob)
+    lines = reader.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+    block = Window.partitionBy("file_name", "block").orderBy("at")
+    before, so_far = block.rowsBetween(Window.unboundedPreceding, -1), block.rowsBetween(Window.unboundedPreceding, 0)
+    odd = (F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))) % 2
+    # ``inside`` and ``closed``: the line lies inside a quoted field, and the lines so far that don't, if the block begins outside of one.
+    marked = lines.withColumn("odd", odd).withColumn("inside", F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2) \
+        .withColumn("closed", F.sum(1 - F.col("inside")).over(so_far)).withColumn("nth", F.row_number().over(block))
+    marked = replace_table(marked, run_dir(spark, "csv-lines"))
+
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = marked.groupBy("file_name", "block").agg(F.sum("odd").alias("odds"), F.max("closed").alias("closed"), F.max("nth").alias("lines")) \
+        .withColumn("begins_inside", F.coalesce(F.sum("odds").over(earlier), F.lit(0)) % 2) \
+        .withColumn("records", F.when(F.col("begins_inside") == 0, F.col("closed")).otherwise(F.col("lines") - F.col("closed"))) \
+        .select("file_name", "block", "begins_inside", F.coalesce(F.sum("records").over(earlier), F.lit(0)).alias("records_before"))
+    begins_outside = F.col("begins_inside") == 0
+    numbered = marked.join(broadcast_if_small(blocks), ["file_name", "block"]).select(
+        "file_name", "block", "at", "line",
+        (F.col("records_before") + F.when(begins_outside, F.col("closed")).otherwise(F.col("nth") - F.col("closed"))).alias("record_no"),
+        ((F.col("inside") == F.col("begins_inside")) & (F.col("odd") == 0)).alias("whole"))
+    # Only records of several lines need to be put together.
+    joined = numbered.where("not whole").groupBy("file_name", "record_no").agg(
+        F.array_sort(F.collect_list(F.struct("block", "at", "line"))).alias("parts")).select(
+        "file_name", "record_no", F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("record"))
+    records = numbered.where("whole").select("file_name", "record_no", F.col("line").alias("record")).unionByName(joined)
+    return records.select("file_name", F.col("record_no").cast("bigint"), F.regexp_replace("record", r"\r\z", "").alias("record"))

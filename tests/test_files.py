@@ -47,3 +47,21 @@ def test_documents_keep_whole_text(spark, small_dir, tmp_path):
     got = files.read_documents(spark, str(tmp_path), glob="*.xml")
     assert sorted(r.doc for r in got.collect()) == sorted(r.doc for r in docs)
     assert got.select("doc_id").distinct().count() == len(docs)
+
+
+def test_csv_records_cross_blocks(spark, tmp_path):
+    """Files cut into blocks of 64 bytes, with quoted fields that begin, end or lie in any of them; texts are made up."""
+    files_of = {f"f{k}.csv": ["a,b"] + [f'{i},"line {i}\n' + "more, text\n" * (i * k % 13) + '""end"""' if i % 3 else f"{i},plain" for i in range(60)]
+                for k in range(3)}
+    _write_files([(name, i, r) for name, rows in files_of.items() for i, r in enumerate(rows)], str(tmp_path))
+    settings = {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = files.read_csv_records(spark, str(tmp_path))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    got = got.select(F.regexp_extract("file_name", r"([^/]+)$", 1), "record_no", "record").collect()
+    assert canon(got) == canon([(name, i + 1, r) for name, rows in files_of.items() for i, r in enumerate(rows)])
