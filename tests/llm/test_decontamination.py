@@ -36,3 +36,20 @@ def test_passages_are_cut_and_clean_texts_stay(spark, odd_docs, no_docs, make_wo
     assert all(texts[r.doc_id] == r.text for r in odd_docs.where("doc_id is not null").collect())
     assert D.decontaminated(no_docs, items).count() == 0
     assert D.decontaminated(docs, items.limit(0)).count() == docs.count()
+
+
+def test_a_large_benchmark_is_matched_in_parts(spark, odd_docs, make_words, monkeypatch):
+    long, other, short = make_words(60, 90), make_words(61, 30), make_words(62, 5)
+    items = spark.createDataFrame([("long", long), ("other", other), ("short", short), ("again", other)], "item_id string, text string")
+    clean = make_words(63, 50)
+    # Neither item covers half of text 101, both together do.
+    rows = [(100, f"{clean} {long} {clean} {clean} {short}"), (101, " ".join([other, *clean.split()[:30], short, *long.split()[35:50]])), (102, clean)]
+    docs = odd_docs.unionByName(spark.createDataFrame(rows, "doc_id long, text string"), allowMissingColumns=True)
+    key = lambda r: str(tuple(r))
+    whole = sorted(D.decontaminated(docs, items).collect(), key=key)
+    monkeypatch.setattr(D, "MOST_ITEM_WORDS", 40)
+    assert sorted(D.decontaminated(docs, items).collect(), key=key) == whole
+    assert {100, 102} <= {r.doc_id for r in whole} and 101 not in {r.doc_id for r in whole}
+    found = {r.doc_id: r.matches for r in D.with_matches(docs, items).collect()}
+    assert found[100]["items"] == ["long", "short"] and found[100].n_hit == 95
+    assert found[101]["items"] == ["again", "long", "other", "short"] and found[101].n_hit == 50
