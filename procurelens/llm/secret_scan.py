@@ -45,6 +45,8 @@ COMMON_WORDS = ("account admin api app auth base build cache class client cloud
                 "query read release report request resource response result root script search secret section server service "
                 "session setting site source src start state static status storage string style system table tag task temp "
                 "test text time title token tool type update upload url user util value version video view web window word www")
+# What stands between the fields of JSON, of a connection string and of a URL's query.
+FIELD_ENDS = "\"'`,;<>(){}[]|?&=#"
 TEST_PATHS = r"(^|[/_.-])(tests?|examples?|fixtures?|samples?|docs?|lock|min)([/_.-]|$)"
 FEATURES = ["length", "changes", "digits", "capitals", "variety", "covered", "separators", "test_path", "credential_name",
             "harmless_name", "assigned", "quoted", "address"]
@@ -62,7 +64,14 @@ def candidates(texts: DataFrame, id_col: str, text_col: str = "text", path_col:
     rows = chosen.select("id", "path", F.explode(found).alias("found")).select("id", "path", "found.*") \
         .withColumn("value", F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))))
     value, size = F.col("value"), F.length("value")
-    context = F.lower(F.concat_ws(" ", "before", F.split_part("word", value, F.lit(1))))
+    lead = F.split_part("word", value, F.lit(1))
+    context = F.lower(F.concat_ws(" ", "before", lead))
+    # The candidate's own field: an address elsewhere in the word says nothing about it.
+    fields = lambda text: F.translate(text, FIELD_ENDS, " " * len(FIELD_ENDS))
+    start = F.substring_index(fields(lead), " ", -1)
+    end = F.substring_index(fields(F.substr("word", F.length(lead) + size + 1)), " ", 1)
+    url_password = start.rlike("://[^/@]*:$") & end.rlike("^[^/]*@")
+    address = F.concat(start, value, end).rlike("@|://") & ~url_password
     named = lambda names: context.rlike(rf"(^|[^a-z])([a-z0-9]+[_-])*({names})[^a-z]*$").cast("double")
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / size
     return rows.select(
@@ -74,17 +83,18 @@ def candidates(texts: DataFrame, id_col: str, text_col: str = "text", path_col:
         (1 - F.length(F.regexp_replace(F.lower(value), COMMON_WORDS.replace(" ", "|"), "")) / size).alias("covered"),
         share("[/._-]").alias("separators"),
         F.coalesce(F.lower("path").rlike(TEST_PATHS), F.lit(False)).cast("double").alias("test_path"),
-        named(CREDENTIAL_NAMES).alias("credential_name"), named(HARMLESS_NAMES).alias("harmless_name"),
+        F.greatest(named(CREDENTIAL_NAMES), url_password.cast("double")).alias("credential_name"), named(HARMLESS_NAMES).alias("harmless_name"),
         context.rlike("[=:][ \"'`]*$").cast("double").alias("assigned"),
         F.split_part("word", value, F.lit(1)).rlike("[\"'`]$").cast("double").alias("quoted"),
-        (F.contains("word", F.lit("@")) | F.contains("word", F.lit("://"))).cast("double").alias("address"))
+        address.cast("double").alias("address"))
 
 
 def labelled(found: DataFrame) -> DataFrame:
     """Candidates whose nature is plain, with ``label``: 1 for a named, assigned, random-looking value, 0 for harmless ones."""
     random = (F.col("digits") > 0) & (F.col("digits") < 1) & (F.col("variety") > 0.15) & (F.col("covered") < 0.3)
-    secret = (F.col("credential_name") == 1) & (F.col("assigned") == 1) & random & (F.col("address") == 0)
-    harmless = (F.col("digits").isin(0.0, 1.0)) | (F.col("address") == 1) | (F.col("harmless_name") == 1) | (F.col("covered") > 0.6)
+    likely = (F.col("credential_name") == 1) & (F.col("assigned") == 1) & random
+    secret = likely & (F.col("address") == 0)
+    harmless = (F.col("digits").isin(0.0, 1.0)) | ((F.col("address") == 1) & ~likely) | (F.col("harmless_name") == 1) | (F.col("covered") > 0.6)
     return found.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label is not null")
 
 

@@ -22,6 +22,17 @@ def test_secrets_are_replaced_and_harmless_strings_stay(spark, make_words):
     assert texts[201] == f'{{"token":"{S.REPLACEMENT}","api_key":"{S.REPLACEMENT}","n":1}}'
 
 
+def test_addresses_beside_a_secret_do_not_hide_it(spark, make_words):
+    # Made-up credentials, in words that also hold an address.
+    forms = ['{{"url":"https://api.example.com/v1/items","token":"{}"}}', "https://api.example.com/v1/items?page=2&api_key={}&sort=up",
+             "postgres://app:{}@db.example.com/main", '{{"token":"{}","mail":"someone.longname@mail.example.com"}}']
+    rows = [(i, f"{make_words(i, 9)} {forms[i % 4].format(made_up(i))} {make_words(i + 1, 9)}") for i in range(80)]
+    harmless = [(100 + i, f"see https://code.example.com/commit/{made_up(i)} or someone.{i}.longname@mail.example.com") for i in range(40)]
+    texts = {r.doc_id: r.text for r in S.redacted(spark.createDataFrame(rows + harmless, "doc_id long, text string")).collect()}
+    assert all(texts[i] == t.replace(made_up(i), S.REPLACEMENT) for i, t in rows)
+    assert all(texts[i] == t for i, t in harmless)
+
+
 def test_reviewed_findings_decide(spark):
     docs = spark.createDataFrame([(i, f"ticket {made_up(i)}") for i in range(60)] + [(i, f"{'plainword' * 3}{'x' * (i % 9)}") for i in range(60, 90)],
                                  "doc_id long, text string")
