@@ -79,11 +79,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                            percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their near-duplicate group; all columns unchanged."""
-    dropped = near_duplicate_groups(docs, id_col, text_col, width, percent) \
-        .where(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("_dropped")).distinct()
+    """One row of each near-duplicate group of ``docs``, one with the smallest id; all columns unchanged.
+
+    Here rows are grouped by their texts alone: rows that share an id, or have none, are documents of their own.
+    """
+    rows, key = docs, id_col
+    n_rows, n_ids = docs.agg(F.count(F.lit(1)), F.count_distinct(id_col)).first()
+    if n_ids < n_rows:
+        # Numbers in the order of the ids, fixed by storing them; the random part spreads the rows of one id.
+        ordered = docs.withColumn("_tie", F.rand(1)).orderBy(F.col(id_col).asc_nulls_last(), "_tie")
+        rows, key = stored(ordered.withColumn("_row", F.monotonically_increasing_id()), "ngram-rows"), "_row"
+    dropped = near_duplicate_groups(rows, key, text_col, width, percent) \
+        .where(F.col("component_id") != F.col(key)).select(F.col(key).alias("_dropped"))
     dropped = stored(dropped, "ngram-dropped")
-    return docs.join(broadcast_if_small(dropped, BROADCAST_IDS), F.col(id_col) == F.col("_dropped"), "left_anti")
+    return rows.join(broadcast_if_small(dropped, BROADCAST_IDS), F.col(key) == F.col("_dropped"), "left_anti").select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -68,5 +68,12 @@ def test_one_document_of_each_group_stays(odd_docs):
     assert 0 in ids and not {1, 2} & set(ids) and {4, 5, 6, 7, 9}.issubset(ids)
 
 
+def test_repeated_and_missing_ids_keep_one_row_a_group(spark, make_words):
+    a, b, c, d = (make_words(i, 50) for i in (1, 2, 3, 4))
+    rows = [(1, a), (1, a), (5, a), (5, b), (7, b), (None, c), (None, c), (None, d), (9, d)]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [(1, a), (5, b), (None, c), (9, d)]))
+
+
 def test_empty_table(no_docs):
     assert near_duplicate_groups(no_docs).count() == 0
