@@ -33,6 +33,20 @@ def test_addresses_beside_a_secret_do_not_hide_it(spark, make_words):
     assert all(texts[i] == t for i, t in harmless)
 
 
+def test_passwords_of_any_length_and_symbols_are_found(spark, make_words):
+    # Made-up passwords; the first rows are clear cases to learn from.
+    forms = ['password = "{}"', "DB_PASSWORD={}", "pwd: {}", '{{"user":"kim","passwd":"{}","n":1}}', "postgres://app:{}@db.example.com/main",
+             "Server=db;Password={};Timeout=5"]
+    values = ["Tr0ub4dor&3", "x9!kQz7", "p4$$w0rd%Zq", "8fG^2m", "a1b2c3d4e5!f6g7h8"]
+    rows = [(i, f"{make_words(i, 9)} {forms[i % 6].format(values[i % 5])} {make_words(i + 1, 9)}") for i in range(60)]
+    rows += [(60, 'password = "two w0rds & m0re!" and two more')]
+    harmless = [(100 + i, f"password: {w} and {'longword' * 3} or someone.{i}.longname@mail.example.com, x9!kQz7") for i, w in enumerate(["required", "string"] * 20)]
+    texts = {r.doc_id: r.text for r in S.redacted(spark.createDataFrame(rows + harmless, "doc_id long, text string")).collect()}
+    assert all(texts[i] == t.replace(values[i % 5], S.REPLACEMENT) for i, t in rows[:60])
+    assert texts[60] == f'password = "{S.REPLACEMENT}" and two more'
+    assert all(texts[i] == t for i, t in harmless)
+
+
 def test_reviewed_findings_decide(spark):
     docs = spark.createDataFrame([(i, f"ticket {made_up(i)}") for i in range(60)] + [(i, f"{'plainword' * 3}{'x' * (i % 9)}") for i in range(60, 90)],
                                  "doc_id long, text string")
