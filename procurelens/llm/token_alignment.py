@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.llm.storage import stored
-from procurelens.llm.tokens import WordCachingEncoder, default_tokenizer
+from procurelens.llm.tokens import WordCachingEncoder, default_tokenizer, irregular
 from procurelens.llm.words import mix
 from procurelens.sources.tables import read_table
 
@@ -186,6 +186,11 @@ def shared_aligner(first: str, second: str) -> Aligner:
     return Aligner(first, second)
 
 
+def _each_word_once(text: str | None) -> str | None:
+    """A text with the same pairs of ids: neither tokenizer joins what a single blank separates."""
+    return text if not text or irregular(text) else " ".join(dict.fromkeys(text.split(" ")))
+
+
 def pair_counts(docs: DataFrame, first: str, second: str, text_col: str = "text") -> list[PairCounts]:
     """How many documents link each pair of ids, in parts of at most ``MOST_PAIRS`` pairs, split by the first id."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +202,7 @@ def pair_counts(docs: DataFrame, first: str, second: str, text_col: str = "text"
 
         for batch in batches:
             for text in batch.column(0):
-                found = aligner.align(text.as_py())
+                found = aligner.align(_each_word_once(text.as_py()))
                 if found:
                     waiting.append(np.unique(found.pairs))
                     held += len(waiting[-1])

@@ -24,7 +24,7 @@ _PLAIN = re.compile(rf"(\n?[{_LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
 _MOST_ENDINGS = 10_000
 
 
-def _irregular(text: str) -> bool:
+def irregular(text: str) -> bool:
     """Whether anything but single blanks and line ends stands between words."""
     return (text[0] in " \n" or text[-1] in " \n" or "  " in text or " \n" in text or "\n " in text or "\n\n" in text
             or _OTHER_BLANK.search(text) is not None)
@@ -78,7 +78,7 @@ class WordCachingEncoder:
         """The token ids of a text; none for an empty text or None."""
         if not text:
             return np.empty(0, self.dtype)
-        if not self.by_word or _irregular(text):
+        if not self.by_word or irregular(text):
             return self._whole(text)
         return self._by_word(text)
 
