@@ -134,9 +134,9 @@ def monthly_po_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 def po_receipt_shortfall(spark: SparkSession, folder: str) -> DataFrame:
     lines = S.po_lines(spark, folder)
-    o, r = F.col("ordered_outers"), F.col("received_outers")
+    o, r = F.col("ordered_outers").cast("long"), F.col("received_outers").cast("long")
     short = lines.where(o.isNotNull() & r.isNotNull() & (r < o))
-    gap = (o - r).cast("long")
+    gap = o - r
     value = gap.cast("decimal(20,0)") * F.coalesce(F.col("expected_unit_price_per_outer"), F.lit(0).cast("decimal(18,4)"))
     return short.groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("short_lines"), F.sum(gap).alias("short_outers"),

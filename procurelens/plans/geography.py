@@ -94,14 +94,19 @@ def supplier_geocode_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_station_with_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Per supplier ZIP and invoice day, the nearest station that reported a high that day.
+    """Per supplier ZIP and invoice day, the nearest station that reported a high that day."""
+    recon = S.reconciliation(spark, folder).select("supplier_id", "transaction_date").distinct()
+    zips = S.supplier_zip5(S.suppliers(spark, folder))
+    return nearest_report(spark, folder, recon.join(zips, "supplier_id").select(F.col("zip5").alias("zip"), F.col("transaction_date").alias("wx_date")))
+
+
+def nearest_report(spark: SparkSession, folder: str, days: DataFrame) -> DataFrame:
+    """For each ``zip, wx_date`` of ``days``, the nearest station that reported a high that day.
 
     ZIPs meet only stations that reported on the same day, in growing
     neighbourhoods; days without any report are left out first.
     """
     shared_dir(spark)
-    recon = S.reconciliation(spark, folder).select("supplier_id", "transaction_date").distinct()
-    zips = S.supplier_zip5(S.suppliers(spark, folder))
     geo = S.supplier_geocode(spark, folder).where(F.col("zip_lat").isNotNull() & F.col("zip_lon").isNotNull())
     stations = S.stations(spark, folder).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     weather = read_table(spark, folder, WEATHER_DAILY)
@@ -110,8 +115,8 @@ def nearest_station_with_data(spark: SparkSession, folder: str) -> DataFrame:
     reports = highs.join(broadcast_if_small(stations), "station_id").select(
         F.col("station_id").alias("_site"), F.col("wx_date").alias("_day"), F.col("lat").alias("_slat"),
         F.col("lon").alias("_slon")).checkpoint(eager=True)
-    points = recon.join(zips, "supplier_id").join(broadcast_if_small(geo), F.col("zip5") == F.col("zip")).select(
-        F.col("zip").alias("_key"), F.col("transaction_date").alias("_day"), F.col("zip_lat").alias("_lat"),
+    points = days.distinct().join(broadcast_if_small(geo), "zip").select(
+        F.col("zip").alias("_key"), F.col("wx_date").alias("_day"), F.col("zip_lat").alias("_lat"),
         F.col("zip_lon").alias("_lon")).join(reports.select("_day").distinct(), "_day", "left_semi")
     best = nearest_on_day(points, reports, max(stations.count(), 1)).select(
         F.col("_key").alias("zip"), F.col("_day").alias("wx_date"), F.col("_site").alias("station_id"), F.col("dist").alias("dist_km"))

@@ -1,8 +1,9 @@
 """The job's results under fixed names, for anyone to query.
 
 Every run of the job stores its tables in a fresh folder. Publishing points the
-names there, so readers move from one complete version to the next and nothing
-is copied or deleted. Relations that follow from a table alone are views.
+names there one by one; nothing is copied or deleted, and a query that is
+running goes on with the version it began with. A table whose columns changed
+gets the new ones. Relations that follow from a table alone are views.
 """
 
 from __future__ import annotations
@@ -40,6 +41,10 @@ def publish(spark: SparkSession, target: str, namespace: str = "procurement") ->
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     for name, folder in TABLES.items():
         location = f"{target}/{folder}".replace("'", "\\'")
+        if spark.catalog.tableExists(f"{namespace}.{name}") and \
+                spark.table(f"{namespace}.{name}").dtypes != spark.read.parquet(f"{target}/{folder}").dtypes:
+            # The table only names a folder: dropping it deletes no data.
+            spark.sql(f"DROP TABLE {namespace}.{name}")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{name} USING parquet LOCATION '{location}'")
         spark.sql(f"ALTER TABLE {namespace}.{name} SET LOCATION '{location}'")
         spark.catalog.refreshTable(f"{namespace}.{name}")

@@ -115,9 +115,12 @@ def geocode(zips: DataFrame, centroids: DataFrame, centroid_bound: DataFrame | N
 
 
 def stations(spark: SparkSession, folder: str) -> DataFrame:
+    return located(read_table(spark, folder, STATION_INDEX))
+
+
+def located(station_index: DataFrame) -> DataFrame:
     """Located stations (both coordinate texts present), coordinates parsed or NULL."""
-    s = read_table(spark, folder, STATION_INDEX)
-    s = s.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    s = station_index.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return s.select("station_id", coordinate_or_null(F.col("latitude")).alias("lat"),
                     coordinate_or_null(F.col("longitude")).alias("lon"))
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from procurelens.operators.nearest import nearest_k
 from procurelens.operators.sizing import broadcast_if_small
 from procurelens.plans import stages as S
 from procurelens.session import run_dir
 from procurelens.sinks.tables import replace_table
+from procurelens.sources import weather as wx
+from procurelens.sources.catalog import find_relations
 from procurelens.sources.tables import STATION_INDEX, WEATHER_DAILY, read_table
 
 
@@ -22,6 +27,23 @@ def supplier_zip_weather(spark: SparkSession, folder: str, target: str | None =
     return replace_table(zip_weather(spark, folder), f"{target}/supplier_zip_code_weather")
 
 
+def zip_weather_by_name(spark: SparkSession, folder: str, namespaces: Sequence[str], station_index: str = "weather_stations",
+                        series: str = "weather_series", target: str | None = None) -> tuple[dict[str, tuple[str, str]], DataFrame]:
+    """The ZIP weather table from shared weather tables, found by name in the first of ``namespaces`` that has them.
+
+    Returns where each was found, and the stored table. A missing name fails
+    the job before anything is written.
+    """
+    found = find_relations(spark, [station_index, series], namespaces)
+    table = lambda name: spark.table(".".join(f"`{part}`" for part in found[name]))
+    highs = wx.conformed_series(table(series))
+    nearest = nearest_k(S.supplier_geocode(spark, folder), S.located(table(station_index)), k=1, key="zip", site_key="station_id",
+                        lat="zip_lat", lon="zip_lon")
+    target = target or run_dir(spark, "zip_weather_by_name")
+    nearest = replace_table(nearest.select("zip", "station_id"), f"{target}/zip_station_nearest")
+    return found, replace_table(S.zip_weather(nearest, highs), f"{target}/supplier_zip_code_weather")
+
+
 def date_coverage(df: DataFrame, column: str) -> DataFrame:
     return df.agg(F.min(column).alias("first_date"), F.max(column).alias("last_date"),
                   F.count(F.lit(1)).alias("row_count"))
