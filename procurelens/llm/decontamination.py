@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.llm.storage import stored
+from procurelens.llm.storage import release_memory, stored
 from procurelens.llm.words import word_bounds, word_hashes
 from procurelens.operators.sizing import broadcast_if_small
 from procurelens.sources.tables import read_table
@@ -191,6 +191,7 @@ def with_matches(docs: DataFrame, items: DataFrame, text_col: str = "text", out:
                 for start, end in zip(bounds[::2], bounds[1::2]):
                     hit[start:end] = True
             rows.append((len(hit), int(hit.sum()), sorted(found), _without(t, hit) if cleaned else None))
+        release_memory()
         return pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "text"])
 
     schema = "n_words long, n_hit long, items array<string>, text string"

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurelens.llm.storage import stored
+from procurelens.llm.storage import release_memory, stored
 from procurelens.llm.words import mix, shingle_hashes, word_hashes
 from procurelens.operators.components import components_of_links
 from procurelens.operators.sizing import broadcast_if_small
@@ -115,6 +115,7 @@ def _rarity(texts: DataFrame, width: int, bits: int) -> np.ndarray:
             counts += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=len(counts))
         slots = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts[slots])], ["slot", "n"])
+        release_memory()
 
     totals = texts.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     rank = np.zeros(1 << bits, np.uint8)
@@ -143,6 +144,7 @@ def _describe(texts: DataFrame, rarity: np.ndarray, width: int, percent: int, bi
                 [batch.column("id"), pa.array(sizes, pa.int32()), pa.array(sums_a, pa.int64()), pa.array(sums_b, pa.int64()),
                  pa.array(prefixes, pa.list_(pa.int64())), pa.array(ranges, pa.list_(pa.int32()))],
                 ["id", "n_shingles", "sum_a", "sum_b", "prefix", "ranges"])
+        release_memory()
 
     return texts.mapInArrow(describe, f"id {id_type}, n_shingles int, sum_a long, sum_b long, "
                                       "prefix array<long>, ranges array<int>")
@@ -210,5 +212,6 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int
                 both = len(np.intersect1d(one, other, assume_unique=True))
                 linked.append(both > 0 and 100 * both >= percent * (len(one) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+        release_memory()
 
     return stored(sides.mapInArrow(verify, f"a {id_type}, b {id_type}"), "ngram-links")

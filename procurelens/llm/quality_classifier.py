@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from procurelens.llm.storage import release_memory
 from procurelens.llm.words import word_hashes
 from procurelens.sources.tables import read_table
 
@@ -108,7 +109,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 def with_score(docs: DataFrame, model: FactorisationMachine, text_col: str = "text", out: str = "score") -> DataFrame:
     """``docs`` with the column ``out``: the probability that a text is good, 0 to 1."""
     def score(text: pd.Series, more: pd.Series) -> pd.Series:
-        return pd.Series([model.score(*features(t, m)) for t, m in zip(text, more)], dtype="float64")
+        scores = pd.Series([model.score(*features(t, m)) for t, m in zip(text, more)], dtype="float64")
+        release_memory()
+        return scores
 
     more = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in model.metadata]).cast("array<double>")
     # Non-deterministic by name only: else a filter on the score would compute it twice.

@@ -104,11 +104,11 @@ def judged(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang
                            (~F.col("base_failed") & (F.coalesce(distance, F.lit(0.0)) <= cutoff)).alias("kept"))
 
 
-def concentrated(vectors: DataFrame, core: float, most_steps: int = 10) -> DataFrame:
+def concentrated(vectors: DataFrame, core: float) -> DataFrame:
     """``pool, centre, precision``: the robust estimate of each pool of vectors ``x``.
 
-    Steps end when no pool's determinant falls by more than a thousandth;
-    each step can only lower it.
+    A pool takes steps until its determinant's logarithm falls by no more than
+    a thousandth. Each step can only lower it, so every pool settles.
     """
     quartiles = lambda i: F.percentile_approx(F.col("x")[i], F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(1000))
     size = len(STATISTICS)
@@ -117,20 +117,21 @@ def concentrated(vectors: DataFrame, core: float, most_steps: int = 10) -> DataF
     spread = lambda i: F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2)
     moments = start.select("pool", F.array(*[F.col(f"q{i}")[1] for i in range(size)]).alias("centre"),
                            F.array(*[spread(i) if i == j else F.lit(0.0) for i, j in pairs]).alias("covariance"))
-    centres, before = stored(_inverted(moments), "outlier-centres"), None
-    for _ in range(most_steps):
-        measured = vectors.join(broadcast_if_small(centres, MOST_GROUPS_BROADCAST), "pool").select("pool", "x", _distance().alias("d"))
+    going, settled, first = stored(_inverted(moments), "outlier-centres"), [], True
+    while not going.isEmpty():
+        measured = vectors.join(broadcast_if_small(going, MOST_GROUPS_BROADCAST), "pool").select("pool", "x", _distance().alias("d"))
         limits = measured.groupBy("pool").agg(F.percentile_approx("d", F.lit(core), F.lit(1000)).alias("limit"))
         closest = measured.join(broadcast_if_small(limits, MOST_GROUPS_BROADCAST), "pool").where(F.col("d") <= F.col("limit"))
         moments = closest.groupBy("pool").agg(
             F.array(*[F.avg(F.col("x")[i]) for i in range(size)]).alias("centre"),
             F.array(*[F.covar_pop(F.col("x")[i], F.col("x")[j]) for i, j in pairs]).alias("covariance"))
-        centres = stored(_inverted(moments), "outlier-centres")
-        volume = centres.agg(F.sum("log_determinant")).first()[0]
-        if before is None or volume is None or before - volume > 1e-3:
-            before = volume
-        else:
-            break
+        # The first estimate comes from quartiles, so its determinant can't be compared.
+        falls = F.lit(True) if first else F.coalesce(F.col("before") - F.col("log_determinant") > 1e-3, F.lit(False))
+        step = stored(_inverted(moments).join(going.select("pool", F.col("log_determinant").alias("before")), "pool")
+                      .withColumn("falls", falls).drop("before"), "outlier-centres")
+        settled.append(step.where("not falls").drop("falls"))
+        going, first = step.where("falls").drop("falls"), False
+    centres = reduce(DataFrame.unionByName, settled) if settled else going
     # The closest rows spread less than all: stretch the estimate until the median distance is that of normal data.
     medians = vectors.join(broadcast_if_small(centres, MOST_GROUPS_BROADCAST), "pool").select("pool", _distance().alias("d")) \
         .groupBy("pool").agg(F.percentile_approx("d", F.lit(0.5), F.lit(1000)).alias("d"))

@@ -15,7 +15,8 @@ expressions and Spark's own forest; no Python runs on the executors.
 A long secret is replaced wherever its text holds it, a short one only where it
 is assigned, for it may be an ordinary word or number elsewhere.
 
-Defined cases: NULL and empty texts have no candidates. With labels of a single
+Defined cases: NULL and empty texts have no candidates. A quoted value of more
+than 2,000 words is prose, not a credential. With labels of a single
 class there is nothing to tell apart, and every candidate gets that class;
 without labels every candidate counts as a secret. Copies of a text have the
 same candidates and verdicts.
@@ -54,7 +55,7 @@ COMMON_WORDS = ("account admin api app auth base build cache class client cloud
 _NAMED = rf"(?:{CREDENTIAL_NAMES})[^a-z\s=:&]{{0,8}}"
 _QUOTED = (r"""(?<=\\")[^"\\\n]{4,}(?=\\")|(?<=(?<!\\)")(?=[^"\n]{4})[^"\\\n]*(?:\\.[^"\\\n]*){0,500}(?=")"""
            r"""|(?<=')[^'\n]{4,}(?=')|(?<=`)[^`\n]{4,}(?=`)""")
-ASSIGNED = (rf"""(?i)([?&](?:[a-z0-9]+[_-])*{_NAMED}=)([^\s"'`&#]{{4,}})"""
+ASSIGNED = (rf"""(?i)([?&][a-z0-9_-]*?(?<![a-z0-9]){_NAMED}=)([^\s"'`&#]{{4,}})"""
             r"""|(://[^\s/:@"'`]{0,100}:)([^\s/@"'`]{4,}(?=@))"""
             rf"""|((?<![a-z]){_NAMED}\s{{0,8}}(?:=>|:=|[=:])\s{{0,8}})(?:(\\?["'`])({_QUOTED})"""
             r"""|((?![\\"'`])(?:(?<=\s)\S{3,}[^\s"'`.,;:)\]}]|(?<!\s)[^\s"'`,;]{3,}[^\s"'`.,;:)\]}])))""")
@@ -103,7 +104,7 @@ def candidates(texts: DataFrame, id_col: str, text_col: str = "text", path_col:
         .otherwise(F.concat(start, value, end).rlike("@|://"))
     # What is known of an assigned value needs no search.
     unless_given = lambda known, feature: F.when(F.col("given"), known).otherwise(feature).cast("double")
-    named = lambda names: context.rlike(rf"(^|[^a-z])([a-z0-9]+[_-])*({names})[^a-z]*$")
+    named = lambda names: context.rlike(rf"(^|[^a-z])({names})[^a-z]*$")
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / size
     return rows.select(
         F.col("id").alias(id_col), "position", "value",

@@ -16,6 +16,7 @@ ids share one slot. Repeated ids share a slot and keep their own places.
 from __future__ import annotations
 
 import heapq
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,13 +41,15 @@ def slot_sizes(records: DataFrame) -> dict[int, tuple[int, int]]:
     return {r[0]: (r[1], r[2]) for r in rows}
 
 
-def assign(sizes: dict[int, int], shards: int, current: dict[int, int] | None = None, tolerance: float = 0.01) -> dict[int, int]:
-    """Slot to shard, with near-equal bytes.
+def assign(sizes: dict[int, int], shards: int, current: dict[int, int] | None = None, tolerance: float = 0.01,
+           slots: int = SLOTS) -> dict[int, int]:
+    """Slot to shard, with near-equal bytes. Slots without records have a shard too, for records to come.
 
     Without a current map, the largest slots are placed first, each on the
     lightest shard. With one, slots leave only removed shards and shards more
     than ``tolerance`` above the mean, and go to the lightest shard.
     """
+    sizes = dict.fromkeys(range(slots), 0) | sizes
     placed = {s: x for s, x in (current or {}).items() if x < shards}
     load = [0] * shards
     for slot, shard in placed.items():
@@ -57,12 +60,14 @@ def assign(sizes: dict[int, int], shards: int, current: dict[int, int] | None =
         if load[shard] > most and load[shard] - sizes.get(slot, 0) > min(load):
             load[shard] -= sizes.get(slot, 0)
             del placed[slot]
-    lightest = [(b, shard) for shard, b in enumerate(load)]
+    held = Counter(placed.values())
+    # Of equally light shards the one with fewer slots comes first, so empty slots spread.
+    lightest = [(b, held[shard], shard) for shard, b in enumerate(load)]
     heapq.heapify(lightest)
     for slot in sorted(sizes.keys() - placed.keys(), key=lambda s: (-sizes[s], s)):
-        held, shard = heapq.heappop(lightest)
+        size, n, shard = heapq.heappop(lightest)
         placed[slot] = shard
-        heapq.heappush(lightest, (held + sizes[slot], shard))
+        heapq.heappush(lightest, (size + sizes[slot], n + 1, shard))
     return placed
 
 

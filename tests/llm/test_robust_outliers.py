@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+import numpy as np
+
 from procurelens.llm import robust_outliers as R
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -36,3 +38,25 @@ def test_odd_rows(odd_docs, no_docs):
     # Too few rows for any estimate: only the plain limits decide.
     assert all(r.base_failed == (r.n_words < 50 or r.n_repeat_words > r.n_words / 2) and r.kept != r.base_failed for r in found)
     assert R.judged(no_docs).count() == 0
+
+
+def test_estimates_settle_like_plain_steps(spark):
+    draw = np.random.default_rng(5)
+    size, core = len(R.STATISTICS), 0.75
+    pools = {name: draw.normal(0, 1, (n, size)) @ draw.normal(0, 1, (size, size)) for name, n in (("a", 90), ("b", 400))}
+    pools["b"][:100] += 40
+    rows = [(name, x.tolist()) for name, vectors in pools.items() for x in vectors]
+    found = {r.pool: r for r in R.concentrated(spark.createDataFrame(rows, "pool string, x array<double>").repartition(4), core).collect()}
+    part = lambda values, share: np.sort(values, axis=0)[int(np.ceil(share * len(values))) - 1]
+    floors = np.diag([least ** 2 for _, least in R.STATISTICS.values()])
+    for name, x in pools.items():
+        centre, covariance, before = part(x, 0.5), np.diag(((part(x, 0.75) - part(x, 0.25)) / 1.349) ** 2) + floors, np.inf
+        while True:
+            distance = np.einsum("ij,jk,ik->i", x - centre, np.linalg.inv(covariance), x - centre)
+            near = x[distance <= part(distance, core)]
+            centre, covariance = near.mean(0), np.cov(near.T, bias=True) + floors
+            volume = np.linalg.slogdet(covariance)[1]
+            if before - volume <= 1e-3:
+                break
+            before = volume
+        assert np.allclose(found[name].centre, centre)

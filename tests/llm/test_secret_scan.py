@@ -61,3 +61,10 @@ def test_odd_rows(odd_docs, no_docs):
     key = lambda r: str(tuple(r))
     assert sorted(found.collect(), key=key) == sorted(odd_docs.collect(), key=key)
     assert S.redacted(no_docs).count() == 0
+
+
+def test_long_repeated_names_take_linear_time(spark):
+    # Made-up addresses and names of many parts.
+    texts = ["?" + "a_" * 200_000, "?" + "a-" * 200_000 + "token=abcd1234efgh", "a_" * 100_000 + "password: x9Kd72hQ", "token_" * 50_000]
+    found = S.candidates(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "doc_id").where("assigned = 1").collect()
+    assert {(r.doc_id, r.value) for r in found} >= {(1, "abcd1234efgh"), (2, "x9Kd72hQ")}

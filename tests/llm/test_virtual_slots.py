@@ -35,3 +35,16 @@ def test_places_have_no_gaps(spark, odd_docs, no_docs, tmp_path):
             shards.setdefault(r.shard, []).append(r.place)
         assert all(sorted(x) == list(range(len(x))) for x in shards.values())
         assert sum(map(len, shards.values())) == docs.count()
+
+
+def test_a_saved_map_places_all_later_rows(spark, tmp_path):
+    docs = lambda n: V.with_slot(spark.range(n).selectExpr("id AS doc_id", "repeat('x', id % 50) AS text"))
+    sizes = lambda records: {s: b for s, (b, _) in V.slot_sizes(records).items()}
+    first = V.assign(sizes(docs(300)), 5)
+    V.save_map(spark, f"{tmp_path}/maps", first)
+    later = docs(9000)
+    placed = V.sharded(later, V.read_map(spark, f"{tmp_path}/maps"), ["doc_id"])
+    assert placed.count() == 9000 and placed.where("shard is null").count() == 0
+    V.save_map(spark, f"{tmp_path}/maps", V.assign(sizes(later), 6, first))
+    grown = {r.shard: r["count"] for r in V.sharded(later, V.read_map(spark, f"{tmp_path}/maps"), ["doc_id"]).groupBy("shard").count().collect()}
+    assert sum(grown.values()) == 9000 and len(grown) == 6 and min(grown.values()) > 1000
