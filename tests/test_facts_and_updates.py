@@ -56,11 +56,11 @@ def test_invoice_facts(spark, odd_dir):
 
 def test_update_equals_full_rebuild(spark, odd_dir, tmp_path):
     documents, records = S.invoice_documents(spark, odd_dir), S.po_records(spark, odd_dir)
-    early_documents, early_records = documents.where("received_at < '2024-07-01'"), records.where("file_name < 'po_monthly/po_202407'")
+    early_documents, early_records = documents.where("received_at < '2024-07-01'"), records.where("crc32(file_name) % 2 = 0")
     target = str(tmp_path)
     invoices = S.typed_invoices(spark, odd_dir, keep=["received_at"]).checkpoint()
     lines = S.po_lines(spark, odd_dir)
-    early = invoices.where("received_at < '2024-07-01'"), lines.where("source_file < 'po_monthly/po_202407'")
+    early = invoices.where("received_at < '2024-07-01'"), lines.where("crc32(source_file) % 2 = 0")
 
     def exact(invoices, lines):
         """Totals by invoice group with the exact amount."""
