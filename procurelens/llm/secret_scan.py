@@ -94,7 +94,9 @@ def candidates(texts: DataFrame, id_col: str, text_col: str = "text", path_col:
         .select("id", "path", "position", "word", "before", F.explode(F.array_distinct(F.concat(given, runs))).alias("one")) \
         .select("id", "path", "position", "word", "before", "one.*")
     value, size = F.col("value"), F.length("value")
-    lead = F.split_part("word", value, F.lit(1))
+    # What stands before the value. (split_part takes quadratic time on long words of repeated parts.)
+    at = F.position(value, "word")
+    lead = F.when(at > 0, F.left("word", at - 1)).otherwise(F.col("word"))
     context = F.lower(F.concat_ws(" ", "before", lead))
     # The candidate's own field: an address elsewhere in the word says nothing about it.
     fields = lambda text: F.translate(text, FIELD_ENDS, " " * len(FIELD_ENDS))
