@@ -81,3 +81,13 @@ def rank_descending(df: DataFrame, key: str, value: str, out: str, partitions: i
     carry = sizes.select("_slice", key, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
     return _with_carry(ranked, carry, key).withColumn(out, (F.col("_r") + F.col("_off")).cast("int")) \
         .drop("_slice", "_r", "_off")
+
+
+def total_in_order(df: DataFrame, key: str, order: list[str], value: str, out: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the earlier rows of the same ``key`` and the row itself."""
+    sliced = _sliced(df, partitions, key, *order)
+    within = Window.partitionBy("_slice", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = sliced.groupBy("_slice", key).agg(F.sum(value).alias("_sum")).select("_slice", key, F.sum("_sum").over(earlier).alias("_before"))
+    totalled = _with_carry(sliced.withColumn(out, F.sum(value).over(within)), carry, key)
+    return totalled.withColumn(out, F.coalesce(F.col(out) + F.col("_before"), out)).drop("_slice", "_before")
