@@ -16,7 +16,7 @@ from procurelens.plans import stages as S
 from procurelens.session import run_dir
 from procurelens.sinks.tables import (LOAD_HISTORY_SCHEMA, add_column, append_table, load_summary, read_or_empty,
                                       replace_table, update_column)
-from procurelens.sources import files
+from procurelens.sources import files, invoice_files
 from procurelens.sources import invoices as inv
 from procurelens.sources import po_csv as po
 from procurelens.sources import suppliers as sup
@@ -61,6 +61,18 @@ def invoice_xml_load(spark: SparkSession, folder: str, money_scale: int = 4, on_
     return replace_table(invoices_from_staged(staged, money_scale), f"{target}/supplier_invoice_data")
 
 
+def invoice_folder_load(spark: SparkSession, path: str, money_scale: int = 4, target: str | None = None) -> DataFrame:
+    """Typed invoice table from a folder of XML files of any size; ``source_file`` is the file's name without its folder.
+
+    Files that are not well-formed give no rows; ``quarantine`` beside the table lists them.
+    """
+    target = target or run_dir(spark, "invoice_folder_load")
+    rows, malformed = invoice_files.read_invoice_files(spark, path, glob="*.xml")
+    replace_table(malformed, f"{target}/quarantine")
+    named = rows.withColumn("source_file", F.regexp_extract("file_name", r"([^/]+)$", 1))
+    return replace_table(inv.type_invoices(named, money_scale, keep=("source_file",)), f"{target}/supplier_invoice_data")
+
+
 def invoice_xml_shred(spark: SparkSession, folder: str) -> DataFrame:
     """Raw element texts of every ``<row>`` of every well-formed document."""
     return inv.shred(S.invoice_documents(spark, folder), keep=("doc_id",))

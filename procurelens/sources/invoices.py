@@ -50,7 +50,7 @@ TYPED_INVOICE_SCHEMA = (
     "is_finalized boolean, last_edited_by bigint, last_edited_when timestamp_ntz"
 )
 
-_ROW_TYPE = pa.struct([(e, pa.string()) for e, _ in INVOICE_ELEMENTS])
+ROW_TYPE = pa.struct([(e, pa.string()) for e, _ in INVOICE_ELEMENTS])
 
 
 def _rows_of(doc: str | None) -> list[dict] | None:
@@ -61,22 +61,24 @@ def _rows_of(doc: str | None) -> list[dict] | None:
         root = ElementTree.fromstring(doc.removeprefix("\ufeff"))
     except (ElementTree.ParseError, ValueError):
         return None
-    rows = []
-    for row in root.iterfind("row"):
-        texts = {}
-        for child in row:
-            # Of a repeated element the first one counts.
-            if child.tag in _KNOWN and child.tag not in texts:
-                texts[child.tag] = "".join(child.itertext())
-        rows.append(texts)
-    return rows
+    return [row_texts(row) for row in root.iterfind("row")]
+
+
+def row_texts(row: ElementTree.Element) -> dict[str, str]:
+    """Texts of a row's known elements by name."""
+    texts = {}
+    for child in row:
+        # Of a repeated element the first one counts.
+        if child.tag in _KNOWN and child.tag not in texts:
+            texts[child.tag] = "".join(child.itertext())
+    return texts
 
 
 _KNOWN = frozenset(e for e, _ in INVOICE_ELEMENTS)
 
 
 def parse_xml_documents(docs: pa.Array) -> pa.Array:
-    return pa.array([_rows_of(d.as_py()) for d in docs], pa.list_(_ROW_TYPE))
+    return pa.array([_rows_of(d.as_py()) for d in docs], pa.list_(ROW_TYPE))
 
 
 def parse_documents(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
