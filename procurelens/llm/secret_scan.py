@@ -3,9 +3,13 @@
 Any long run of key-like characters is a candidate, and so is the whole value
 assigned to a credential's name, of four characters or more and with any
 symbols. Most are long words, file names, addresses or checksums. The forest judges a candidate by its length, its
-changes between kinds of characters, how much of it common words cover, the
+changes between kinds of characters, how much of it words cover, the
 path it comes from and the words beside it.
 
+What is ordinary is learned from the texts themselves: how often each letter
+follows another in their words (``surprise``), and which words they use
+(``known``). Both come from one count of all words.
+
 The forest learns from labelled findings. A team that has reviewed findings
 passes them; without them, ``labelled`` names the clear cases among the
 candidates and leaves the rest to the forest. At most ``training_rows`` labels
@@ -19,11 +23,14 @@ Defined cases: NULL and empty texts have no candidates. A quoted value of more
 than 2,000 words is prose, not a credential. With labels of a single
 class there is nothing to tell apart, and every candidate gets that class;
 without labels every candidate counts as a secret. Copies of a text have the
-same candidates and verdicts.
+same candidates and verdicts. Texts without a word in plain letters give every
+pair of letters the same surprise, and no known words.
 """
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -69,11 +76,65 @@ SHORT = 16
 FIELD_ENDS = "\"'`,;<>(){}[]|?&=#"
 TEST_PATHS = r"(^|[/_.-])(tests?|examples?|fixtures?|samples?|docs?|lock|min)([/_.-]|$)"
 FEATURES = ["length", "changes", "digits", "capitals", "symbols", "variety", "covered", "separators", "test_path", "credential_name",
-            "harmless_name", "assigned", "quoted", "address"]
+            "harmless_name", "assigned", "quoted", "address", "surprise", "known"]
+
+# A word that stands alone: parts of keys and addresses aren't words.
+WORD = r"""(?<![^\s("'])([A-Za-z]++)(?=[.,;:!?)"']*+(?:\s|$))"""
+# The parts of a name such as userAccount_id that may be words.
+NAME_PART = "[A-Z]?[a-z]{3,}|[A-Z]{4,}"
+# Words used less often than this, or than once in so many letters, may be slips or keys.
+LEAST_USES = 3
+LETTERS_PER_USE = 1_000_000_000
+# Letters a to z are 1 to 26; anything else ends a word and is 0.
+KINDS = 27
 
 
 def candidates(texts: DataFrame, id_col: str, text_col: str = "text", path_col: str | None = None) -> DataFrame:
     """One row per candidate: ``<id>, position`` (of its word), ``value`` and the features the forest judges."""
+    words = stored(word_counts(texts, text_col), "corpus-words")
+    return _with_words(stored(_found(texts, id_col, text_col, path_col), "plain-candidates"), words)
+
+
+def word_counts(texts: DataFrame, text_col: str = "text") -> DataFrame:
+    """How often all texts use each ``word`` of plain letters, in lower case."""
+    return texts.select(F.explode(F.regexp_extract_all(text_col, F.lit(WORD), F.lit(1))).alias("word")) \
+        .groupBy(F.lower("word").alias("word")).agg(F.count("*").alias("uses"))
+
+
+def pair_surprise(words: DataFrame) -> tuple[list[float], int]:
+    """Bits of surprise at each pair of letters, in order of their codes, and the number of pairs counted."""
+    pairs = words.select("uses", F.explode(_pairs(F.concat(F.lit(" "), "word"))).alias("pair")).groupBy("pair").agg(F.sum("uses"))
+    uses = [1] * KINDS ** 2
+    for pair, n in pairs.collect():  # at most one row for each pair of letters
+        uses[pair] += n
+    rows = [uses[i:i + KINDS] for i in range(0, len(uses), KINDS)]
+    return [log2(sum(row) / n) for row in rows for n in row], sum(uses) - len(uses)
+
+
+def _pairs(text: F.Column) -> F.Column:
+    """The code of every letter together with the next one's."""
+    codes = F.transform(F.split(F.lower(text), ""), lambda c: F.when(c.between("a", "z") & (F.length(c) == 1), F.ascii(c) - 96).otherwise(0))
+    return F.zip_with(codes, F.slice(codes, F.lit(2), F.greatest(F.length(text), F.lit(1))), lambda a, b: a * KINDS + F.coalesce(b, F.lit(0)))
+
+
+def _with_words(found: DataFrame, words: DataFrame) -> DataFrame:
+    """``found`` with ``surprise``, the mean over a value's pairs of letters, and ``known``, the share of its letters in known words."""
+    bits, letters = pair_surprise(words)
+    surprise = F.aggregate(_pairs(F.col("value")), F.lit(0.0), lambda total, pair: total + F.get(F.lit(bits), pair)) / F.length("value")
+    known = words.where(F.col("uses") >= max(LEAST_USES, letters / LETTERS_PER_USE)).select("word")
+    # Values may be very long, so hashes name them.
+    name = F.struct(F.xxhash64("value"), F.hash("value"), F.length("value"))
+    parts = F.array_distinct(F.transform(F.regexp_extract_all("value", F.lit(NAME_PART), F.lit(0)), F.lower))
+    covered = found.select(name.alias("_value"), F.explode(parts).alias("word")).distinct().join(known, "word", "left_semi") \
+        .groupBy("_value").agg(F.sum(F.length("word")).alias("_known"))
+    covered = stored(covered, "known-words")
+    share = F.coalesce(F.col("_known") / F.length(F.array_join(parts, "")), F.lit(0.0))
+    return found.withColumn("_value", name).join(broadcast_if_small(covered), "_value", "left") \
+        .select(*found.columns, surprise.alias("surprise"), share.alias("known"))
+
+
+def _found(texts: DataFrame, id_col: str, text_col: str, path_col: str | None) -> DataFrame:
+    """The candidates with all that can be told from their own text."""
     text = F.col(text_col)
     # Words keep the blanks after them, so that values of several words can be put together again.
     chosen = texts.where(text.rlike(CANDIDATE) | text.rlike(ASSIGNED)).select(
