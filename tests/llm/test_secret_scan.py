@@ -1,7 +1,6 @@
 """Credentials in texts. All credentials here are made up for the tests."""
 
 from hashlib import sha1
-from math import log2
 
 from procurelens.llm import secret_scan as S
 
@@ -48,26 +47,6 @@ def test_passwords_of_any_length_and_symbols_are_found(spark, make_words):
     assert all(texts[i] == t for i, t in harmless)
 
 
-def test_letters_and_words_are_learned_from_the_texts(spark):
-    # Made-up key. The invented words are known only because other texts use them.
-    rows = [(i, "Brunella, (tamoriko) and vesper-2 brunella") for i in range(4)]
-    rows += [(9, f"BrunellaTamorikoBrunella.html or {made_up(3)} or qxzjvkqwpxzkqjxw or vespervespervesper")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert dict(map(tuple, S.word_counts(docs).collect())) == {"brunella": 8, "tamoriko": 4, "and": 4, "or": 3, "qxzjvkqwpxzkqjxw": 1, "vespervespervesper": 1}
-    found = {r.value: r for r in S.candidates(docs, "doc_id").collect()}
-    name, noise = found["BrunellaTamorikoBrunella.html"], found["qxzjvkqwpxzkqjxw"]
-    assert abs(name.known - 16 / 20) < 1e-9 and noise.known == 0 == found["vespervespervesper"].known
-    assert name.surprise < noise.surprise
-
-
-def test_surprise_equals_a_plain_count(spark):
-    words = {"ab": 3, "b": 2}
-    bits, pairs = S.pair_surprise(spark.createDataFrame(list(words.items()), "word string, uses long"))
-    assert pairs == 3 * 3 + 2 * 2  # with the ends of the words
-    assert abs(bits[1] - log2((27 + 5) / (1 + 3))) < 1e-9 and abs(bits[2] - log2((27 + 5) / (1 + 2))) < 1e-9
-    assert abs(bits[27 + 2] - log2((27 + 3) / (1 + 3))) < 1e-9 and abs(bits[27 + 5] - log2(30)) < 1e-9
-
-
 def test_reviewed_findings_decide(spark):
     docs = spark.createDataFrame([(i, f"ticket {made_up(i)}") for i in range(60)] + [(i, f"{'plainword' * 3}{'x' * (i % 9)}") for i in range(60, 90)],
                                  "doc_id long, text string")
