@@ -81,3 +81,12 @@ def test_reconciliation_of_unique_invoices_uses_each_once(spark, small_dir):
     unique_inv = analytics.invoice_dedup_latest(spark, small_dir)
     assert dedup.count() <= unique_inv.count()
     assert reconcile(unique_inv, analytics.po_line_dedup(spark, small_dir)).count() == dedup.count()
+
+
+def test_correlation_of_suppliers_whose_highs_or_variances_never_change(spark):
+    rows = [(1, 20.0, float(i)) for i in range(10)] + [(2, float(i), 5.0) for i in range(10)] \
+        + [(3, float(i), 2.0 * i) for i in range(10)] + [(4, float(i), -3.0 * i) for i in range(10)] + [(5, 1.0, 1.0)] * 9
+    final = spark.createDataFrame(rows, "supplier_id long, high_temp double, invoiced_vs_quoted double")
+    got = {r.supplier_id: r.correlation for r in analytics.temperature_correlation(final).collect()}
+    assert got.keys() == {1, 2, 3, 4} and got[1] is None and got[2] is None
+    assert abs(got[3] - 1) < 1e-9 and abs(got[4] + 1) < 1e-9
