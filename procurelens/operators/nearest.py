@@ -6,7 +6,8 @@ equi-join on the cube key. Any site whose straight-line (chord) distance to
 the point is at most ``s`` lies in those cubes, so when a point's k-th best
 candidate is within chord ``s`` its answer is exact, ties included. Points
 not settled at one cube size retry with a cube four times larger; the last
-size covers the whole sphere, so every point is settled. Distances use the
+size covers the whole sphere, so every point is settled. The first size fits
+the places where sites crowd, so that a point there meets a few dozen of them. Distances use the
 haversine formula exactly as reported; the cubes only choose candidates.
 
 Ordering: distance ascending, then site id ascending. Sites with unknown
@@ -31,6 +32,10 @@ from procurelens.operators.sizing import DEFAULT_BROADCAST_ROWS
 from procurelens.session import shared_dir
 
 GROWTH = 4.0
+# Points one task searches for. A task sorts what its points meet, so this bounds its memory.
+POINTS_PER_TASK = 2000
+# Cube sizes tried for the first round: 2, 1, 1/2, ... down to about 200 m.
+_HALVINGS = 16
 _SAFETY = 1.0 - 1e-9
 _OFFSETS = list(itertools.product((-1, 0, 1), repeat=3))
 
@@ -45,6 +50,20 @@ def _top_k(df: DataFrame, keys: list[str], k: int, dist: str = "dist", site: str
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def _first_size(known: DataFrame, k: int, n_known: int) -> float:
+    """The largest cube side at which a site shares its cube with about 4 k sites on average.
+
+    Sites are often crowded into a small part of the sphere. A size that fits
+    an even spread would make every point there meet most of all sites.
+    """
+    cubes = F.array(*[F.struct(F.lit(i).alias("halvings"), *[_cube(F.col(c), 2.0 / 2 ** i).alias(c) for c in ("_sx", "_sy", "_sz")])
+                      for i in range(_HALVINGS)])
+    crowds = known.select(F.explode(cubes).alias("c")).groupBy("c").agg(F.count(F.lit(1)).cast("double").alias("n")) \
+        .groupBy("c.halvings").agg((F.sum(F.col("n") * F.col("n")) / n_known).alias("together"))
+    fits = [r.halvings for r in crowds.where(F.col("together") <= 4 * k).collect()]
+    return 2.0 / 2 ** min(fits, default=_HALVINGS - 1)
+
+
 def _id_array(ids: list) -> Column:
     if not ids:
         return F.array().cast("array<string>")
@@ -137,8 +156,10 @@ def _grid_rounds(located: DataFrame, known: DataFrame, k: int, k_eff: int, n_kno
     """
     within = within or []
     px, py, pz = unit_vector(F.col("_lat"), F.col("_lon"))
-    pending = located.select("_key", *within, "_lat", "_lon", px.alias("_px"), py.alias("_py"), pz.alias("_pz"))
-    s = min(2.0, 2.0 * math.sqrt(4.0 * math.pi * k / n_known))
+    tasks = max(located.sparkSession.sparkContext.defaultParallelism, math.ceil(located.count() / POINTS_PER_TASK))
+    pending = located.select("_key", *within, "_lat", "_lon", px.alias("_px"), py.alias("_py"), pz.alias("_pz")) \
+        .repartition(tasks, "_key", "_lat", "_lon")
+    s = min(2.0, 2.0 * math.sqrt(4.0 * math.pi * k / n_known)) if within else _first_size(known, k, n_known)
     offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
                         for a, b, c in _OFFSETS])
     settled = []

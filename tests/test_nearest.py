@@ -64,6 +64,20 @@ def test_dense_cluster_of_identical_sites(spark):
     _same(_grid(spark, points, sites, 3), _brute(spark, points, sites, 3))
 
 
+def test_crowded_sites_are_met_a_few_at_a_time(spark, monkeypatch):
+    """Nearly all sites lie in one small region, as stations do; a point there meets a small part of them."""
+    from procurelens.operators import nearest
+
+    met = []
+    top_k = nearest._top_k
+    monkeypatch.setattr(nearest, "_top_k", lambda df, keys, k: (met.append(df.count()), top_k(df, keys, k))[1])
+    rng = random.Random(3)
+    sites = [(f"S{i:04d}", rng.uniform(40, 42), rng.uniform(-100, -97)) for i in range(3000)] + [("FAR", -40.0, 100.0)]
+    points = [(f"Z{i:02d}", rng.uniform(40.2, 41.8), rng.uniform(-99.8, -97.2)) for i in range(40)]
+    _same(_grid(spark, points, sites, 3), _brute(spark, points, sites, 3))
+    assert max(met) < 40 * 3000 / 10
+
+
 def test_nearest_on_day_equals_all_pairs(spark):
     import random
 
