@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelens.functions import text as T
-from procurelens.operators.nearest import nearest_on_day
+from procurelens.operators.nearest import nearest_k, nearest_on_day
 from procurelens.operators.sizing import broadcast_if_small
 from procurelens.plans import stages as S
 from procurelens.session import shared_dir
@@ -38,6 +38,8 @@ def k_nearest_stations(spark: SparkSession, folder: str, k: int = 3) -> DataFram
     return S.zip_station_ranks(spark, folder, k).select("zip", "rank", "station_id", "dist_km")
 
 
+# Stations of a ZIP that are looked through first for a day's high.
+NEAR_STATIONS = 8
 # Distance bands in km: (label, lower bound inclusive), ascending.
 DISTANCE_BANDS = [("0-10", 0.0), ("10-25", 10.0), ("25-50", 25.0), ("50-100", 50.0), ("100-500", 100.0),
                   ("500+", 500.0)]
@@ -103,21 +105,46 @@ def nearest_station_with_data(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_report(spark: SparkSession, folder: str, days: DataFrame) -> DataFrame:
     """For each ``zip, wx_date`` of ``days``, the nearest station that reported a high that day.
 
-    ZIPs meet only stations that reported on the same day, in growing
-    neighbourhoods; days without any report are left out first.
+    Nearly always that is one of the few nearest stations of the ZIP, so only
+    the highs of those are looked through. Where none of them reported, the ZIP
+    meets all stations that did, in growing neighbourhoods.
     """
     shared_dir(spark)
     geo = S.supplier_geocode(spark, folder).where(F.col("zip_lat").isNotNull() & F.col("zip_lon").isNotNull())
-    stations = S.stations(spark, folder).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    weather = read_table(spark, folder, WEATHER_DAILY)
-    highs = (weather.where(F.col("tmax").isNotNull() & F.col("observation_date").isNotNull())
-             .groupBy("station_id", F.col("observation_date").alias("wx_date")).agg(F.max("tmax").alias("high_temp")))
+    series = read_table(spark, folder, WEATHER_DAILY).where(F.col("tmax").isNotNull() & F.col("observation_date").isNotNull()) \
+        .select("station_id", F.col("observation_date").alias("wx_date"), "tmax")
+    stations = S.stations(spark, folder).where(F.col("lat").isNotNull() & F.col("lon").isNotNull()) \
+        .join(series.select("station_id").distinct(), "station_id", "left_semi")
+    wanted = days.distinct().join(broadcast_if_small(geo.select("zip").distinct()), "zip", "left_semi").checkpoint(eager=True)
+    near = nearest_k(geo.join(wanted.select("zip").distinct(), "zip", "left_semi"), stations, NEAR_STATIONS, key="zip",
+                     site_key="station_id", lat="zip_lat", lon="zip_lon").where("dist_km is not null").checkpoint(eager=True)
+    highs = series.join(broadcast_if_small(near.select("station_id").distinct()), "station_id", "left_semi") \
+        .join(broadcast_if_small(wanted.select("wx_date").distinct()), "wx_date", "left_semi") \
+        .groupBy("station_id", "wx_date").agg(F.max("tmax").alias("high_temp"))
+    first = highs.join(broadcast_if_small(near.select("station_id", "zip", "rank")), "station_id") \
+        .groupBy("zip", "wx_date").agg(F.min("rank").alias("rank"), F.min_by("high_temp", "rank").alias("high_temp"))
+    found = wanted.join(first, ["zip", "wx_date"], "left").checkpoint(eager=True)
+    columns = ["zip", "wx_date", "station_id", "dist_km", "high_temp"]
+    best = found.join(broadcast_if_small(near), ["zip", "rank"]).select(*columns)
+    rest = found.where("rank is null").select("zip", "wx_date")
+    if rest.isEmpty():
+        return best
+    return best.unionByName(_report_from_afar(rest, geo, stations, series).select(*columns))
+
+
+def _report_from_afar(days: DataFrame, geo: DataFrame, stations: DataFrame, series: DataFrame) -> DataFrame:
+    """The nearest report of each of ``days`` among all stations; days without any report give no row."""
+    highs = series.join(broadcast_if_small(days.select("wx_date").distinct()), "wx_date", "left_semi") \
+        .groupBy("station_id", "wx_date").agg(F.max("tmax").alias("high_temp"))
     reports = highs.join(broadcast_if_small(stations), "station_id").select(
         F.col("station_id").alias("_site"), F.col("wx_date").alias("_day"), F.col("lat").alias("_slat"),
-        F.col("lon").alias("_slon")).checkpoint(eager=True)
-    points = days.distinct().join(broadcast_if_small(geo), "zip").select(
+        F.col("lon").alias("_slon"), "high_temp").checkpoint(eager=True)
+    points = days.join(broadcast_if_small(geo), "zip").select(
         F.col("zip").alias("_key"), F.col("wx_date").alias("_day"), F.col("zip_lat").alias("_lat"),
-        F.col("zip_lon").alias("_lon")).join(reports.select("_day").distinct(), "_day", "left_semi")
-    best = nearest_on_day(points, reports, max(stations.count(), 1)).select(
-        F.col("_key").alias("zip"), F.col("_day").alias("wx_date"), F.col("_site").alias("station_id"), F.col("dist").alias("dist_km"))
-    return best.join(highs, ["station_id", "wx_date"]).select("zip", "wx_date", "station_id", "dist_km", "high_temp")
+        F.col("zip_lon").alias("_lon")).join(reports.select("_day").distinct(), "_day", "left_semi").checkpoint(eager=True)
+    if points.isEmpty():
+        return points.sparkSession.createDataFrame([], "zip string, wx_date date, station_id string, dist_km double, high_temp double")
+    high = reports.select("_site", "_day", "high_temp").distinct()
+    return nearest_on_day(points, reports.drop("high_temp"), max(stations.count(), 1)).join(high, ["_site", "_day"]).select(
+        F.col("_key").alias("zip"), F.col("_day").alias("wx_date"), F.col("_site").alias("station_id"),
+        F.col("dist").alias("dist_km"), "high_temp")

@@ -96,3 +96,26 @@ def test_nearest_on_day_equals_all_pairs(spark):
     pairs = p.join(s, "_day").withColumn("dist", haversine_km(F.col("_lat"), F.col("_lon"), F.col("_slat"), F.col("_slon")))
     expected = pairs.groupBy("_key", "_day").agg(F.min(F.struct("dist", "_site")).alias("b")).select("_key", "_day", "b._site", "b.dist")
     assert sorted(map(tuple, nearest_on_day(p, s, len(stations)).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_only_days_without_a_report_nearby_meet_all_stations(spark, tmp_path, monkeypatch):
+    import datetime as dt
+
+    from procurelens.plans import geography
+    day = lambda d: dt.date(2024, 1, 1 + d)
+    write = lambda rows, schema, name: spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    places = {f"S{i:02d}": 0.1 * i for i in range(1, 21)}
+    write([(s, str(lat), "0.0") for s, lat in places.items()], "station_id string, latitude string, longitude string", "station_index")
+    # Every station reports on day 0, all but the nearest on day 1, only the farthest on day 2, and none on day 3.
+    reports = [(s, day(d), 10.0 + d + n) for s in places for d in range(3) for n in (0, 0.5)
+               if d == 0 or d == 1 and s != "S01" or d == 2 and s == "S20"]
+    write([*reports, ("S01", day(1), None)], "station_id string, observation_date date, tmax double", "weather_daily")
+    zips = spark.createDataFrame([("00001", 0.0, 0.0)], "zip string, zip_lat double, zip_lon double")
+    monkeypatch.setattr(geography.S, "supplier_geocode", lambda *_: zips)
+    asked = []
+    search = geography.nearest_on_day
+    monkeypatch.setattr(geography, "nearest_on_day", lambda points, *rest: (asked.append(points.count()), search(points, *rest))[1])
+    days = spark.createDataFrame([("00001", day(d)) for d in (0, 0, 1, 2, 3)] + [("99999", day(0))], "zip string, wx_date date")
+    got = {r.wx_date: (r.station_id, r.high_temp) for r in geography.nearest_report(spark, str(tmp_path), days).collect()}
+    assert got == {day(0): ("S01", 10.5), day(1): ("S02", 11.5), day(2): ("S20", 12.5)}
+    assert asked == [1]
