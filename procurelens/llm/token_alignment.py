@@ -4,7 +4,9 @@ Both tokenizers cut a text's bytes. Where both cut at once, a group of tokens
 ends; a token of one and a token of the other are linked if they share a byte.
 The count of a pair of ids is the number of documents that link it.
 
-Documents are aligned twice. The first pass counts pairs in each task. The
+Documents are aligned twice, word by word: neither tokenizer joins what a
+single blank separates, so each task aligns a frequent word once and puts texts
+together from its words. The first pass counts pairs in each task. The
 distinct pairs then get a minimal perfect hash: every pair has a place of its
 own among as many places as pairs, found without storing a table of keys and
 buckets. Tasks add their counts into dense vectors by place, the vectors are
@@ -25,8 +27,10 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterator, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache, reduce
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -44,6 +48,10 @@ MOST_PAIRS = 8_000_000
 # Links between two additions to a task's counts.
 _COUNTED_AT_ONCE = 2_000_000
 _COUNTING_TASKS = 64
+# Words that a task keeps aligned, at most about 400 bytes each.
+_MOST_WORDS = 150_000
+# Texts whose new words are aligned together.
+_TEXTS_AT_ONCE = 8
 
 _BLANK_PIECE = "▁"
 # How byte-level vocabularies split a text before merging.
@@ -94,6 +102,8 @@ class Aligner:
         self.pieces = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace(_BLANK_PIECE, " ").encode()
                        for i, p in enumerate(pieces)]
         self.second_sizes = np.array([len(p) for p in self.pieces])
+        # Whether a token starts wherever a blank follows a character that isn't one.
+        self.by_word = not any(re.search(r"\S ", x.decode(errors="replace")) for x in (*tokens, *self.pieces))
         # Every id with each mark that can follow it.
         self.written = [f"{i}{mark}" for i in range(max(len(self.first_sizes), len(self.pieces))) for mark in ",|;"]
 
@@ -107,35 +117,56 @@ class Aligner:
             return None
         a, b = np.array(a, np.int64), np.array(b, np.int64)
         a_ends, b_ends = np.cumsum(self.first_sizes[a]), np.cumsum(self.second_sizes[b])
-        return Alignment(a, b, a_ends, b_ends) if a_ends[-1] == len(data) else None
+        return Alignment(a, b, a_ends, b_ends, data) if a_ends[-1] == len(data) else None
+
+    def align_words(self, words: list[str]) -> "Iterator[tuple[list[str], Alignment | None]]":
+        """Align words with a blank before each, all in one go; those without tokens come alone, with None."""
+        found = self.align(" ".join(words))
+        if found or len(words) == 1:
+            yield words, found
+        else:
+            yield from self.align_words(words[:len(words) // 2])
+            yield from self.align_words(words[len(words) // 2:])
 
 
 class Alignment:
     """The links of a text, one for each place in ``pairs``, and its groups."""
 
-    def __init__(self, a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray):
-        self.a, self.b = a, b
+    def __init__(self, a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray, data: bytes):
+        self.a, self.b, self.data = a, b, data
         is_end = np.zeros(a_ends[-1] + 1, np.int8)
         is_end[a_ends] = 1
         is_end[b_ends] += 2
-        cuts = is_end[is_end > 0]
+        self.ends = np.flatnonzero(is_end)
+        cuts = is_end[self.ends]
         # Between two neighbouring cuts lies one token of each: these are the links.
         a_ended, b_ended = cuts & 1, cuts >> 1
         self.pairs = a[np.cumsum(a_ended) - a_ended] << 32 | b[np.cumsum(b_ended) - b_ended]
         # Where both end, a group does.
         together = cuts == 3
-        self.n_groups = int(together.sum())
         self._group = np.cumsum(together) - together
+        self._a_ended, self._b_ended, self._together = a_ended > 0, b_ended > 0, together
+
+    def starts(self) -> np.ndarray:
+        """The first link of each word, for words that were aligned with a blank before each."""
+        blanks = np.flatnonzero(np.frombuffer(self.data, np.uint8) == ord(" "))
+        return np.searchsorted(self.ends, blanks, "right")
 
-        self._a_ended, self._b_ended = a_ended > 0, b_ended > 0
+    def ended(self) -> np.ndarray:
+        """A row for each link: whether a token of either side, and a group, ends with it."""
+        return np.stack([self._a_ended, self._b_ended, self._together], axis=1)
 
     def groups(self, written: list[str]) -> str:
         """``a1,a2|b1;a3|b2,b3``: the ids of both sides, group by group; ``written`` comes from the aligner."""
+        return "".join(self.marked(written))[:-1]
+
+    def marked(self, written: list[str]) -> list[str]:
+        """The ids of both sides, group by group, each with the mark after it."""
         group = np.concatenate([self._group[self._a_ended], self._group[self._b_ended]])
         order = np.argsort(group, kind="stable")
         ids, side, group = np.concatenate([self.a, self.b])[order], order >= len(self.a), group[order]
         follows = np.where(np.diff(group, append=-1) != 0, 2, np.diff(side, append=False))
-        return "".join(map(written.__getitem__, (follows + 3 * ids).tolist()))[:-1]
+        return list(map(written.__getitem__, (follows + 3 * ids).tolist()))
 
 
 class PairCounts:
@@ -186,25 +217,61 @@ def shared_aligner(first: str, second: str) -> Aligner:
     return Aligner(first, second)
 
 
-def _each_word_once(text: str | None) -> str | None:
-    """A text with the same pairs of ids: neither tokenizer joins what a single blank separates."""
-    return text if not text or irregular(text) else " ".join(dict.fromkeys(text.split(" ")))
+class AlignedWords:
+    """Texts put together from their words, each aligned once if it is frequent.
+
+    ``learn`` gives a value for each part of an alignment, from the links at
+    which the parts start. The first words to fill the memory are the frequent
+    ones, so they stay, until many unknown words show that the texts have changed.
+    """
+
+    def __init__(self, aligner: Aligner, learn: Callable[[Alignment, np.ndarray], Iterable], most: int = _MOST_WORDS):
+        self.aligner, self.learn, self.most = aligner, learn, most
+        self.known, self.missed = {}, 0
+
+    def values(self, texts: Iterable[str | None]) -> Iterator[list | None]:
+        """For each text the values of its words, or of the whole text if blanks don't part it; None without tokens."""
+        for some in batched(texts, _TEXTS_AT_ONCE):
+            split = [text.split(" ") if text and self.aligner.by_word and not irregular(text) else None for text in some]
+            self._meet(set().union(*filter(None, split)))
+            for text, words in zip(some, split):
+                if words:
+                    values = list(map(self.known.__getitem__, words))
+                    yield None if None in values else values
+                else:
+                    found = self.aligner.align(text)
+                    yield list(self.learn(found, np.zeros(1, np.int64))) if found else None
+
+    def _meet(self, words: set[str]) -> None:
+        while len(self.known) > self.most:
+            self.known.popitem()
+        if self.missed > 10 * self.most:
+            self.known, self.missed = {}, 0
+        new = list(words.difference(self.known))
+        self.missed += len(new)
+        for some, found in self.aligner.align_words(new) if new else ():
+            self.known.update(zip(some, self.learn(found, found.starts()) if found else [None], strict=True))
+
+
+def _pairs(found: Alignment, starts: np.ndarray) -> Iterator[bytes]:
+    raw, at = found.pairs.tobytes(), (8 * starts).tolist()
+    return (raw[start:end] for start, end in zip(at, [*at[1:], len(raw)]))
 
 
 def pair_counts(docs: DataFrame, first: str, second: str, text_col: str = "text") -> list[PairCounts]:
     """How many documents link each pair of ids, in parts of at most ``MOST_PAIRS`` pairs, split by the first id."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, waiting, held = shared_aligner(first, second), [], 0
+        by_word, waiting, held = AlignedWords(shared_aligner(first, second), _pairs), [], 0
 
         def counted() -> pa.RecordBatch:
             pairs, n = np.unique(np.concatenate(waiting), return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
         for batch in batches:
-            for text in batch.column(0):
-                found = aligner.align(_each_word_once(text.as_py()))
+            for found in by_word.values(text.as_py() for text in batch.column(0)):
                 if found:
-                    waiting.append(np.unique(found.pairs))
+                    pairs = np.sort(np.frombuffer(b"".join(found), np.int64))
+                    waiting.append(pairs[np.diff(pairs, prepend=-1) > 0])
                     held += len(waiting[-1])
                 if held > _COUNTED_AT_ONCE:
                     yield counted()
@@ -268,18 +335,27 @@ def _described(docs: DataFrame, counts: PairCounts, first: str, second: str) ->
         most = np.zeros((int(table.keys.max()) >> 32) + 1 if len(table.keys) else 0, np.int64)
         np.maximum.at(most, table.keys >> 32, table.counts)
 
+        def numbers(found: Alignment) -> np.ndarray:
+            """For each link: tokens and groups that end, the link itself, whether its pair is the best, its count."""
+            at = table.places(found.pairs)
+            known, rows = at >= 0, np.ones((len(at), 6), np.int64)
+            rows[:, :3], rows[:, 4:] = found.ended(), 0
+            count = table.counts[at[known]]
+            rows[known, 4], rows[known, 5] = count == most[found.pairs[known] >> 32], count
+            return rows
+
+        def learn(found: Alignment, starts: np.ndarray) -> Iterator[tuple[bytes, str]]:
+            sums = np.add.reduceat(numbers(found), starts)
+            ids, ends, raw = found.marked(aligner.written), np.cumsum(sums[:, 0] + sums[:, 1]).tolist(), sums.tobytes()
+            return ((raw[48 * i:48 * i + 48], "".join(ids[start:end])) for i, (start, end) in enumerate(zip([0, *ends], ends)))
+
         aligner = shared_aligner(first, second)
+        by_word = AlignedWords(aligner, learn)
         for text in texts:
             rows = []
-            for found in map(aligner.align, text):
-                if found is None:
-                    rows.append((0, 0, 0, 0, 0, 0, ""))
-                    continue
-                at = table.places(found.pairs)
-                known, at = found.pairs[at >= 0], at[at >= 0]
-                count = table.counts[at]
-                rows.append((len(found.a), len(found.b), found.n_groups, len(found.pairs), int((count == most[known >> 32]).sum()),
-                             int(count.sum()), found.groups(aligner.written)))
+            for found in by_word.values(text):
+                sums, groups = zip(*found) if found else ((bytes(48),), "")
+                rows.append((*np.frombuffer(b"".join(sums), np.int64).reshape(-1, 6).sum(0).tolist(), "".join(groups)[:-1]))
             yield pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
     return F.pandas_udf(describe, "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string").asNondeterministic()

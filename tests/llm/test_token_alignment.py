@@ -61,6 +61,19 @@ def test_texts(aligner, make_words):
         assert aligned(aligner, text) == compared(aligner, text)
 
 
+def test_texts_from_their_words(aligner, make_words, monkeypatch):
+    # Made up for the test; the piece model can't give the third text back.
+    texts = ["one two\nthree", "two one, one", "one a▁b two", None, "", " two  blanks", "tab\tone", make_words(1, 60), "one"] * 3
+    for most in (0, 5, 1000):
+        for text, found in zip(texts, A.AlignedWords(aligner, A._pairs, most).values(texts), strict=True):
+            whole = aligner.align(text)
+            assert (found and b"".join(found)) == (whole and whole.pairs.tobytes())
+    read, first = [], aligner.first
+    monkeypatch.setattr(aligner, "first", lambda text: read.extend(text.split()) or first(text))
+    list(A.AlignedWords(aligner, A._pairs).values(["a frequent word and a rare one", "a frequent word"] * 20))
+    assert sorted(read) == ["a", "and", "frequent", "one", "rare", "word"]
+
+
 def test_places_are_perfect_and_checked():
     keys = np.unique(np.random.default_rng(2).integers(0, 1 << 47, 20_000))
     table = A.PairCounts(keys)
