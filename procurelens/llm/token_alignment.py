@@ -4,19 +4,20 @@ Both tokenizers cut a text's bytes. Where both cut at once, a group of tokens
 ends; a token of one and a token of the other are linked if they share a byte.
 The count of a pair of ids is the number of documents that link it.
 
-Documents are aligned twice, word by word: neither tokenizer joins what a
-single blank separates, so each task aligns a frequent word once and puts texts
-together from its words. The first pass counts pairs in each task. The
-distinct pairs then get a minimal perfect hash: every pair has a place of its
-own among as many places as pairs, found without storing a table of keys and
-buckets. Tasks add their counts into dense vectors by place, the vectors are
-summed in a tree, and the second pass looks counts up by place, after checking
-that the pair there is the one meant.
+Texts are encoded once, word by word: neither tokenizer joins what a single
+blank separates, so each task encodes a frequent word once and puts texts
+together from its words. The ids of both sides say how the texts align, many
+texts at a time, so they are all that later passes read. One pass counts pairs
+in each task. The distinct pairs then get a minimal perfect hash: every pair
+has a place of its own among as many places as pairs, found without storing a
+table of keys and buckets. Tasks add their counts into dense vectors by place,
+the vectors are summed in a tree, and the last pass looks counts up by place,
+after checking that the pair there is the one meant.
 
 The pairs are limited by the two vocabularies, not by the corpus: a pair's
 tokens must have bytes in common. Should they exceed ``MOST_PAIRS``, they are
 split by the first tokenizer's id, and each part has a vector, and a pass over
-the documents, of its own.
+the ids, of its own.
 
 Defined cases: NULL and empty texts have no tokens, nor have texts that a
 tokenizer can't give back byte by byte. Names of special tokens inside texts
@@ -33,7 +34,6 @@ from functools import lru_cache, reduce
 from itertools import batched
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +52,8 @@ _COUNTING_TASKS = 64
 _MOST_WORDS = 150_000
 # Texts whose new words are aligned together.
 _TEXTS_AT_ONCE = 8
+# Bytes of ids that are aligned together, unless a single text has more.
+_ID_BYTES_AT_ONCE = 200_000
 
 _BLANK_PIECE = "▁"
 # How byte-level vocabularies split a text before merging.
@@ -104,6 +106,7 @@ class Aligner:
         self.second_sizes = np.array([len(p) for p in self.pieces])
         # Whether a token starts wherever a blank follows a character that isn't one.
         self.by_word = not any(re.search(r"\S ", x.decode(errors="replace")) for x in (*tokens, *self.pieces))
+        self.id_type = np.dtype("<u2" if max(len(self.first_sizes), len(self.pieces)) <= 1 << 16 else "<u4")
         # Every id with each mark that can follow it.
         self.written = [f"{i}{mark}" for i in range(max(len(self.first_sizes), len(self.pieces))) for mark in ",|;"]
 
@@ -128,11 +131,37 @@ class Aligner:
             yield from self.align_words(words[:len(words) // 2])
             yield from self.align_words(words[len(words) // 2:])
 
+    def ids(self, found: "Alignment", starts: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
+        """The ids of both sides for each part of an alignment, from the links at which the parts start."""
+        return zip(*(_parts(ids.astype(self.id_type), (np.cumsum(ended) - ended)[starts])
+                     for ids, ended in ((found.a, found.a_ended), (found.b, found.b_ended))))
+
+    def align_ids(self, ids: pa.StructArray) -> "Iterator[tuple[Alignment, np.ndarray]]":
+        """Align texts by the ids of both sides, some at a time, with the first link of each; those without ids are left out."""
+        some, size = [], 0
+        for sides in zip(*(side.to_pylist() for side in ids.flatten())):
+            if sides[0]:
+                some.append(sides)
+                size += len(sides[0])
+            if size > _ID_BYTES_AT_ONCE:
+                yield self._in_a_row(some)
+                some, size = [], 0
+        if some:
+            yield self._in_a_row(some)
+
+    def _in_a_row(self, texts: list[tuple[bytes, bytes]]) -> "tuple[Alignment, np.ndarray]":
+        # Both sides of a text have equally many bytes, so texts in a row align like one text.
+        a, b = (np.frombuffer(b"".join(side), self.id_type).astype(np.int64) for side in zip(*texts))
+        a_ends, b_ends = np.cumsum(self.first_sizes[a]), np.cumsum(self.second_sizes[b])
+        found = Alignment(a, b, a_ends, b_ends)
+        last = np.cumsum([len(x) // self.id_type.itemsize for x, _ in texts]) - 1
+        return found, np.searchsorted(found.ends, np.append(0, a_ends[last[:-1]]), "right")
+
 
 class Alignment:
     """The links of a text, one for each place in ``pairs``, and its groups."""
 
-    def __init__(self, a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray, data: bytes):
+    def __init__(self, a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray, data: bytes = b""):
         self.a, self.b, self.data = a, b, data
         is_end = np.zeros(a_ends[-1] + 1, np.int8)
         is_end[a_ends] = 1
@@ -140,29 +169,24 @@ class Alignment:
         self.ends = np.flatnonzero(is_end)
         cuts = is_end[self.ends]
         # Between two neighbouring cuts lies one token of each: these are the links.
-        a_ended, b_ended = cuts & 1, cuts >> 1
-        self.pairs = a[np.cumsum(a_ended) - a_ended] << 32 | b[np.cumsum(b_ended) - b_ended]
+        self.a_ended, self.b_ended = cuts & 1, cuts >> 1
+        self.pairs = a[np.cumsum(self.a_ended) - self.a_ended] << 32 | b[np.cumsum(self.b_ended) - self.b_ended]
         # Where both end, a group does.
-        together = cuts == 3
-        self._group = np.cumsum(together) - together
-        self._a_ended, self._b_ended, self._together = a_ended > 0, b_ended > 0, together
+        self.group_ended = self.a_ended & self.b_ended
 
     def starts(self) -> np.ndarray:
         """The first link of each word, for words that were aligned with a blank before each."""
         blanks = np.flatnonzero(np.frombuffer(self.data, np.uint8) == ord(" "))
         return np.searchsorted(self.ends, blanks, "right")
 
-    def ended(self) -> np.ndarray:
-        """A row for each link: whether a token of either side, and a group, ends with it."""
-        return np.stack([self._a_ended, self._b_ended, self._together], axis=1)
-
     def groups(self, written: list[str]) -> str:
         """``a1,a2|b1;a3|b2,b3``: the ids of both sides, group by group; ``written`` comes from the aligner."""
         return "".join(self.marked(written))[:-1]
 
     def marked(self, written: list[str]) -> list[str]:
         """The ids of both sides, group by group, each with the mark after it."""
-        group = np.concatenate([self._group[self._a_ended], self._group[self._b_ended]])
+        group = np.cumsum(self.group_ended) - self.group_ended
+        group = np.concatenate([group[self.a_ended > 0], group[self.b_ended > 0]])
         order = np.argsort(group, kind="stable")
         ids, side, group = np.concatenate([self.a, self.b])[order], order >= len(self.a), group[order]
         follows = np.where(np.diff(group, append=-1) != 0, 2, np.diff(side, append=False))
@@ -253,24 +277,43 @@ class AlignedWords:
             self.known.update(zip(some, self.learn(found, found.starts()) if found else [None], strict=True))
 
 
-def _pairs(found: Alignment, starts: np.ndarray) -> Iterator[bytes]:
-    raw, at = found.pairs.tobytes(), (8 * starts).tolist()
+def _parts(values: np.ndarray, starts: np.ndarray) -> Iterator[bytes]:
+    raw, at = values.tobytes(), (values.itemsize * starts).tolist()
     return (raw[start:end] for start, end in zip(at, [*at[1:], len(raw)]))
 
 
-def pair_counts(docs: DataFrame, first: str, second: str, text_col: str = "text") -> list[PairCounts]:
-    """How many documents link each pair of ids, in parts of at most ``MOST_PAIRS`` pairs, split by the first id."""
+def _pairs(found: Alignment, starts: np.ndarray) -> Iterator[bytes]:
+    return _parts(found.pairs, starts)
+
+
+def token_ids(text: F.Column, first: str, second: str) -> F.Column:
+    """The ids of a text under both tokenizers, as bytes; none on either side if the text has no tokens."""
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        aligner = shared_aligner(first, second)
+        by_word = AlignedWords(aligner, aligner.ids)
+        for texts in batches:
+            found = [tuple(map(b"".join, zip(*words))) if words else (b"", b"") for words in by_word.values(text.as_py() for text in texts)]
+            yield pa.StructArray.from_arrays([pa.array([ids[side] for ids in found], pa.binary()) for side in (0, 1)], ["first", "second"])
+
+    return F.arrow_udf(encode, "first binary, second binary").asNondeterministic()(text)
+
+
+def pair_counts(docs: DataFrame, first: str, second: str, text_col: str = "text", ids_col: str | None = None) -> list[PairCounts]:
+    """How many documents link each pair of ids, in parts of at most ``MOST_PAIRS`` pairs, split by the first id.
+
+    ``ids_col`` names a column of ``token_ids``, if there is one; texts aren't encoded again then.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_word, waiting, held = AlignedWords(shared_aligner(first, second), _pairs), [], 0
+        aligner, waiting, held = shared_aligner(first, second), [], 0
 
         def counted() -> pa.RecordBatch:
             pairs, n = np.unique(np.concatenate(waiting), return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
         for batch in batches:
-            for found in by_word.values(text.as_py() for text in batch.column(0)):
-                if found:
-                    pairs = np.sort(np.frombuffer(b"".join(found), np.int64))
+            for found, starts in aligner.align_ids(batch.column(0)):
+                for linked in _pairs(found, starts):
+                    pairs = np.sort(np.frombuffer(linked, np.int64))
                     waiting.append(pairs[np.diff(pairs, prepend=-1) > 0])
                     held += len(waiting[-1])
                 if held > _COUNTED_AT_ONCE:
@@ -279,7 +322,8 @@ def pair_counts(docs: DataFrame, first: str, second: str, text_col: str = "text"
         if held:
             yield counted()
 
-    counted = stored(docs.select(text_col).mapInArrow(count, "pair long, n long"), "pair-counts")
+    ids = F.col(ids_col) if ids_col else token_ids(F.col(text_col), first, second)
+    counted = stored(docs.select(ids.alias("ids")).mapInArrow(count, "pair long, n long"), "pair-counts")
     distinct = stored(counted.select("pair").distinct(), "pairs")
     parts = -(-distinct.count() // (MOST_PAIRS // 2)) if distinct.count() > MOST_PAIRS else 1
     return [_summed(*(x.where(_part(parts) == i) for x in (counted, distinct))) for i in range(parts)]
@@ -309,60 +353,64 @@ def _summed(counted: DataFrame, distinct: DataFrame) -> PairCounts:
 
 
 def with_alignment(docs: DataFrame, counts: list[PairCounts], first: str, second: str, text_col: str = "text",
-                   out: str = "alignment") -> DataFrame:
+                   out: str = "alignment", ids_col: str | None = None) -> DataFrame:
     """``docs`` with the struct ``out``: n_a, n_b, n_groups, n_links, n_best, count_sum and the groups as text.
 
     n_best counts the links whose pair is the most frequent one of its first id.
+    ``ids_col`` names a column of ``token_ids``, if there is one; texts aren't encoded again then.
     """
+    def described(part: PairCounts) -> F.Column:
+        return _described(docs, part, first, second)(F.col(ids_col) if ids_col else token_ids(F.col(text_col), first, second))
+
     if len(counts) == 1:
-        return docs.withColumn(out, _described(docs, counts[0], first, second)(F.col(text_col)))
+        return docs.withColumn(out, described(counts[0]))
     # Equal texts have equal links, so texts are named by two hashes and need no id.
-    name = F.struct(F.xxhash64(text_col), F.hash(text_col), F.length(text_col))
+    text = F.col(ids_col)["first"] if ids_col else F.col(text_col)
+    name = F.struct(F.xxhash64(text), F.hash(text), F.length(text))
     sums = []
     for part in counts:
-        found = docs.select(name.alias("_name"), _described(docs, part, first, second)(F.col(text_col)).alias("x")).select("_name", "x.n_best", "x.count_sum")
+        found = docs.select(name.alias("_name"), described(part).alias("x")).select("_name", "x.n_best", "x.count_sum")
         sums.append(stored(found.dropDuplicates(["_name"]), "pair-lookups"))
     total = reduce(DataFrame.unionByName, sums).groupBy("_name").agg(F.sum("n_best").alias("_best"), F.sum("count_sum").alias("_sum"))
-    rows = docs.withColumn("_name", name).withColumn(out, _described(docs, counts[0], first, second)(F.col(text_col))).join(total, "_name")
+    rows = docs.withColumn("_name", name).withColumn(out, described(counts[0])).join(total, "_name")
     return rows.withColumn(out, F.col(out).withField("n_best", F.col("_best")).withField("count_sum", F.col("_sum"))).select(*docs.columns, out)
 
 
 def _described(docs: DataFrame, counts: PairCounts, first: str, second: str) -> Callable:
     shared = docs.sparkSession.sparkContext.broadcast(counts)
+    columns = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
-    def describe(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        table = shared.value
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table, aligner = shared.value, shared_aligner(first, second)
         most = np.zeros((int(table.keys.max()) >> 32) + 1 if len(table.keys) else 0, np.int64)
         np.maximum.at(most, table.keys >> 32, table.counts)
 
-        def numbers(found: Alignment) -> np.ndarray:
-            """For each link: tokens and groups that end, the link itself, whether its pair is the best, its count."""
+        def numbers(found: Alignment, starts: np.ndarray) -> np.ndarray:
+            """A row for each text."""
             at = table.places(found.pairs)
-            known, rows = at >= 0, np.ones((len(at), 6), np.int64)
-            rows[:, :3], rows[:, 4:] = found.ended(), 0
-            count = table.counts[at[known]]
-            rows[known, 4], rows[known, 5] = count == most[found.pairs[known] >> 32], count
-            return rows
-
-        def learn(found: Alignment, starts: np.ndarray) -> Iterator[tuple[bytes, str]]:
-            sums = np.add.reduceat(numbers(found), starts)
-            ids, ends, raw = found.marked(aligner.written), np.cumsum(sums[:, 0] + sums[:, 1]).tolist(), sums.tobytes()
-            return ((raw[48 * i:48 * i + 48], "".join(ids[start:end])) for i, (start, end) in enumerate(zip([0, *ends], ends)))
-
-        aligner = shared_aligner(first, second)
-        by_word = AlignedWords(aligner, learn)
-        for text in texts:
-            rows = []
-            for found in by_word.values(text):
-                sums, groups = zip(*found) if found else ((bytes(48),), "")
-                rows.append((*np.frombuffer(b"".join(sums), np.int64).reshape(-1, 6).sum(0).tolist(), "".join(groups)[:-1]))
-            yield pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
-
-    return F.pandas_udf(describe, "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string").asNondeterministic()
+            known, best, count = at >= 0, np.zeros(len(at), np.int8), np.zeros(len(at), np.int64)
+            count[known] = table.counts[at[known]]
+            best[known] = count[known] == most[found.pairs[known] >> 32]
+            ended = (found.a_ended, found.b_ended, found.group_ended)
+            return np.stack([np.add.reduceat(x, starts, dtype=np.int64) for x in (*ended, np.ones_like(best), best, count)], axis=1)
+
+        for ids in batches:
+            rows, groups = np.zeros((len(ids), len(columns)), np.int64), [""] * len(ids)
+            texts = iter([i for i, side in enumerate(ids.field("first").to_pylist()) if side])
+            for found, starts in aligner.align_ids(ids):
+                sums, written = numbers(found, starts), found.marked(aligner.written)
+                ends = np.cumsum(sums[:, 0] + sums[:, 1]).tolist()
+                for row, start, end in zip(sums, [0, *ends], ends):
+                    i = next(texts)
+                    rows[i], groups[i] = row, "".join(written[start:end])[:-1]
+            yield pa.StructArray.from_arrays([*map(pa.array, rows.T.copy()), pa.array(groups, pa.string())], [*columns, "groups"])
+
+    return F.arrow_udf(describe, ", ".join(f"{x} long" for x in columns) + ", groups string").asNondeterministic()
 
 
 def document_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents table under the byte-level vocabulary and the piece model."""
     docs, files = read_table(spark, sf_dir, "documents"), (default_tokenizer(), default_piece_model())
-    found = with_alignment(docs.select("doc_id", "text"), pair_counts(docs, *files), *files).select("doc_id", "alignment.*")
+    encoded = stored(docs.select("doc_id", token_ids(F.col("text"), *files).alias("ids")), "token-ids")
+    found = with_alignment(encoded, pair_counts(encoded, *files, ids_col="ids"), *files, ids_col="ids").select("doc_id", "alignment.*")
     return found.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))).drop("groups")

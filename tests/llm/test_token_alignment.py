@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -105,3 +106,25 @@ def test_counts_over_documents(spark, aligner, odd_docs, no_docs, monkeypatch, m
         assert x.count_sum == sum(often[p] for p in links)
         assert x.n_best == sum(often[p] == best[p[0]] for p in links)
     assert A.with_alignment(no_docs, A.pair_counts(no_docs, *FILES), *FILES).count() == 0
+
+
+@pytest.mark.parametrize("most", [A.MOST_PAIRS, 40])
+def test_ids_are_enough_once_texts_are_encoded(spark, odd_docs, monkeypatch, most):
+    monkeypatch.setattr(A, "MOST_PAIRS", most)
+    docs = odd_docs.where("length(text) < 1000 or text is null").select("doc_id", "text")
+    encoded = A.stored(docs.select("doc_id", A.token_ids(docs.text, *FILES).alias("ids")), "token-ids")
+    by_ids = A.with_alignment(encoded, A.pair_counts(encoded, *FILES, ids_col="ids"), *FILES, ids_col="ids")
+    by_text = A.with_alignment(docs, A.pair_counts(docs, *FILES), *FILES)
+    found, expected = (Counter((r.doc_id, r.alignment) for r in rows.collect()) for rows in (by_ids, by_text))
+    assert found == expected and found.total() == docs.count()
+
+
+def test_texts_in_a_row_align_like_each_alone(aligner, make_words, monkeypatch):
+    texts = ["one two\nthree", None, "", "aa aa", make_words(1, 60), "日本 é", "one"]
+    whole = [found for found in map(aligner.align, texts) if found]
+    ids = pa.array([{"first": f.a.astype(aligner.id_type).tobytes(), "second": f.b.astype(aligner.id_type).tobytes()} if f else
+                    {"first": b"", "second": b""} for f in map(aligner.align, texts)])
+    for size in (1, 40, 1000):
+        monkeypatch.setattr(A, "_ID_BYTES_AT_ONCE", size)
+        linked = [pairs for found, starts in aligner.align_ids(ids) for pairs in A._pairs(found, starts)]
+        assert linked == [found.pairs.tobytes() for found in whole]
